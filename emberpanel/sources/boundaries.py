@@ -52,12 +52,15 @@ def distinct_units(features: DataFrame) -> DataFrame:
 
 
 def unit_table(boundaries: DataFrame, states: DataFrame) -> DataFrame:
-    """unit_id, name, state_code, state_name, lon, lat (area-weighted centroid), parts."""
+    """unit_id, name, state_code, state_name, lon, lat (area-weighted centroid), parts, area_km2.
+
+    ``area_km2`` is the declared area of the unit's first feature (NULL when absent or not numeric).
+    """
     units = distinct_units(parse_features(boundaries))
     names = states.select("state_code", "state_name")
     return (
         units.join(names, "state_code", "left")
         .withColumn("c", centroid("parts"))
         .select("unit_id", "name", "state_code", "state_name",
-                F.col("c.lon").alias("lon"), F.col("c.lat").alias("lat"), "parts")
+                F.col("c.lon").alias("lon"), F.col("c.lat").alias("lat"), "parts", "area_km2")
     )
