@@ -1,0 +1,33 @@
+"""Fitted models kept as stages: saved once, loaded while complete."""
+
+from __future__ import annotations
+
+import hashlib
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from emberpanel.session import code_version, stage_root
+from emberpanel.sources.stages import path_exists
+
+log = logging.getLogger(__name__)
+
+
+def model_path(spark: SparkSession, name: str, inputs: Sequence[str], params: dict | None = None) -> str:
+    key = "|".join([code_version(), *inputs, repr(sorted((params or {}).items()))])
+    return f"{stage_root(spark)}/models/{name}/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+
+
+def model_stage(spark: SparkSession, name: str, fit: Callable[[], PipelineModel], inputs: Sequence[str],
+                params: dict | None = None) -> PipelineModel:
+    """Load model ``name`` when saved completely, else fit and save it (metadata last)."""
+    path = model_path(spark, name, inputs, params)
+    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        log.info("reusing model %s at %s", name, path)
+        return PipelineModel.load(path)
+    model = fit()
+    model.write().overwrite().save(path)
+    log.info("saved model %s at %s", name, path)
+    return model

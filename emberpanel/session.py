@@ -15,12 +15,15 @@ STAGE_DIR_CONF = "emberpanel.stage.dir"
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
-def local_session(app: str = "emberpanel", cores: int | str = "*", partitions: int = 8) -> SparkSession:
+def local_session(app: str = "emberpanel", cores: int | str = "*", partitions: int = 8,
+                  memory: str = "8g") -> SparkSession:
     """A local session with the settings every job here expects (UTC, AQE, no UI)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
