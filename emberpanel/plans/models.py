@@ -7,14 +7,19 @@ parameters and library version, and loaded by later jobs.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberpanel.config import FEATURES
 from emberpanel.ml import trees
-from emberpanel.ml.features import in_split, labelled
-from emberpanel.ml.store import model_stage
+from emberpanel.ml.extra_trees import grow_forest
+from emberpanel.ml.extra_trees import importances as extra_importances
+from emberpanel.ml.features import balanced_weight, in_split, labelled
+from emberpanel.ml.store import model_path, model_stage
+from emberpanel.operators import metrics
 from emberpanel.operators.splits import class_presence, require_both_classes
 from emberpanel.plans import staged
+from emberpanel.sources.stages import stage
 from emberpanel.sources.tables import table_path
 
 _INPUTS = ("climate_responses", "detections", "boundaries", "states")
@@ -69,3 +74,151 @@ def calibrated_boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree scores calibrated by an isotonic map fitted on the validation months."""
     rows = model_rows(spark, data_dir)
     return _scores(calibrated_model(spark, data_dir), rows.where(in_split("validation")), calibrated=True)
+
+
+# Extremely randomised trees: grown once per data folder; the stage keeps the scores of every
+# panel row and the model's node table.
+
+def extra_trees_scores(spark: SparkSession, data_dir: str, trees_n: int = 300, max_depth: int = 25,
+                       min_leaf: int = 3) -> DataFrame:
+    """unit_id, data, split, y, score of every panel row under the extra-trees model (a stage)."""
+    params = {"trees": trees_n, "depth": max_depth, "min_leaf": min_leaf}
+    nodes_path = model_path(spark, "extra_trees", _inputs(data_dir), params)
+    holder: dict = {}
+
+    def build() -> DataFrame:
+        rows = model_rows(spark, data_dir)
+        train = rows.where(in_split("train"))
+        prepared = stage(
+            spark, "extra_trees_rows",
+            lambda: rows.select(F.monotonically_increasing_id().alias("rid"), "unit_id", "data", "split", "y",
+                                F.array(*FEATURES).alias("x"), balanced_weight(train).alias("w"),
+                                in_split("train").alias("fit")),
+            _inputs(data_dir), params)
+        scores, nodes, work = grow_forest(prepared.select("rid", "x", "y", "w", "fit"), len(FEATURES),
+                                          trees_n, max_depth, min_leaf)
+        holder["work"] = work
+        nodes.write.mode("overwrite").parquet(nodes_path)
+        return prepared.join(scores, "rid").select("unit_id", "data", "split", "y", "score")
+
+    try:
+        return stage(spark, "extra_trees_scores", build, _inputs(data_dir), params)
+    finally:
+        if "work" in holder:
+            holder["work"].close()
+
+
+def extra_trees_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved node table of the extra-trees model (tree, node, feature, cut, gain, value)."""
+    extra_trees_scores(spark, data_dir)
+    return spark.read.parquet(model_path(spark, "extra_trees", _inputs(data_dir),
+                                         {"trees": 300, "depth": 25, "min_leaf": 3}))
+
+
+def extra_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extremely randomised trees fitted on training months; validation rows with their scores."""
+    return extra_trees_scores(spark, data_dir).where(F.col("split") == "validation").select(
+        "unit_id", "data", "y", "score")
+
+
+# The three candidate models, in tie-break order.
+MODELS = ("random_forest", "extra_trees", "calibrated_boosted")
+
+
+def scored_rows(spark: SparkSession, data_dir: str, model: str, rows: DataFrame | None = None) -> DataFrame:
+    """unit_id, data, split, y, score of panel rows under ``model`` (all rows by default)."""
+    base = rows if rows is not None else model_rows(spark, data_dir)
+    if model == "random_forest":
+        out = _scores(random_forest_model(spark, data_dir), base)
+    elif model == "calibrated_boosted":
+        out = _scores(calibrated_model(spark, data_dir), base, calibrated=True)
+    elif model == "extra_trees":
+        ets = extra_trees_scores(spark, data_dir).select("unit_id", "data", "score")
+        out = base.select("unit_id", "data", "y").join(ets, ["unit_id", "data"])
+    else:
+        raise ValueError(f"unknown model {model}")
+    split = base.select("unit_id", "data", "split")
+    return out.join(split, ["unit_id", "data"]).select("unit_id", "data", "split", "y", "score")
+
+
+def validation_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    rows = model_rows(spark, data_dir).where(in_split("validation"))
+    return scored_rows(spark, data_dir, model, rows)
+
+
+def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three models on validation: AUC, precision/recall at 0.5, break-even threshold, chosen."""
+    parts = []
+    for position, name in enumerate(MODELS):
+        val = validation_scores(spark, data_dir, name).cache()
+        auc = metrics.roc_auc(val).select("auc")
+        half = metrics.pr_at(val, 0.5).select(F.col("precision").alias("precision_at_half"),
+                                              F.col("recall").alias("recall_at_half"))
+        even = metrics.break_even(val).select(F.col("threshold").alias("break_even_threshold"))
+        k = F.lit(1).alias("_k")
+        row = (auc.select("*", k).join(half.select("*", k), "_k").join(even.select("*", k), "_k")
+               .select(F.lit(name).alias("model"), F.lit(position).alias("position"), "auc",
+                       "precision_at_half", "recall_at_half", "break_even_threshold"))
+        parts.append(row)
+    table = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    # Three rows: the best AUC wins, ties in model order.
+    order = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("position"))
+    return table.withColumn("chosen", F.row_number().over(order) == 1).drop("position")
+
+
+def chosen_model(spark: SparkSession, data_dir: str) -> str:
+    """Name of the model chosen on validation (a three-row table read on the driver)."""
+    return model_selection(spark, data_dir).where("chosen").first()["model"]
+
+
+def test_evaluation(spark: SparkSession, data_dir: str, beta: float = 2.0) -> DataFrame:
+    """Chosen model: F-beta threshold tuned on validation, classification report and AUC on test rows."""
+    name = chosen_model(spark, data_dir)
+    all_rows = scored_rows(spark, data_dir, name).cache()
+    best = metrics.best_fbeta(all_rows.where(F.col("split") == "validation"), beta).select(
+        F.col("threshold").alias("t"))
+    test = all_rows.where(F.col("split") == "test").join(F.broadcast(best), how="left")
+    report = metrics.classification_report(test, F.col("t"))
+    auc = metrics.roc_auc(test).select(F.col("auc").alias("test_auc"))
+    k = F.lit(1).alias("_k")
+    return (report.select("*", k).join(best.select(F.col("t").alias("threshold"), k), "_k")
+            .join(auc.select("*", k), "_k").drop("_k"))
+
+
+def batch_scoring(spark: SparkSession, data_dir: str, where: str | None = None) -> DataFrame:
+    """Every panel row (or those passing ``where``) scored by the chosen model; writes the scored table."""
+    name = chosen_model(spark, data_dir)
+    rows = model_rows(spark, data_dir)
+    if where:
+        rows = rows.where(where)
+    return stage(spark, "scored_rows", lambda: scored_rows(spark, data_dir, name, rows),
+                 _inputs(data_dir), {"model": name, "where": where or ""}).select(
+        "unit_id", "data", "split", "y", "score")
+
+
+def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
+    """Top features of the chosen model by impurity importance; empty for the calibrated model."""
+    name = chosen_model(spark, data_dir)
+    if name == "random_forest":
+        values = list(random_forest_model(spark, data_dir).stages[-1].featureImportances.toArray())
+    elif name == "extra_trees":
+        values = extra_importances(extra_trees_nodes(spark, data_dir), len(FEATURES))
+    else:
+        values = []
+    table = spark.createDataFrame([(f, float(v), i) for i, (f, v) in enumerate(zip(FEATURES, values))],
+                                  "feature string, importance double, position int")
+    ranked = table.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.col("importance").desc(), F.col("position"))).cast("int"))
+    return ranked.where(F.col("rank") <= top).select("feature", "importance", "rank")
+
+
+def model_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall points and step-sum average precision of each model on validation."""
+    parts = []
+    for name in MODELS:
+        val = validation_scores(spark, data_dir, name).cache()
+        ap = metrics.average_precision(val)
+        curve = metrics.pr_curve(val)
+        parts.append(curve.join(F.broadcast(ap), how="left").select(
+            F.lit(name).alias("model"), "threshold", "precision", "recall", "ap"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

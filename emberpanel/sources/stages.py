@@ -60,3 +60,47 @@ def stage(spark: SparkSession, name: str, build: Callable[[], DataFrame], inputs
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+class WorkTables:
+    """Intermediate tables of one iterative job, written under the shared checkpoint folder.
+
+    Writing a round's result and reading it back gives the next round a fresh plan and
+    a one-round lineage; a lost executor re-reads the table instead of replaying rounds.
+    Only folders made by this object are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        import uuid
+
+        from emberpanel.session import checkpoint_root
+
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/emberpanel-work/{job}-{uuid.uuid4().hex}"
+        self._made: list[str] = []
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        self._made.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Remove table ``name`` if this object wrote it."""
+        path = f"{self.root}/{name}"
+        if path in self._made:
+            self._delete(path)
+            self._made.remove(path)
+
+    def close(self) -> None:
+        """Remove every table this object wrote, then its own folder."""
+        for path in list(self._made):
+            self._delete(path)
+        self._made.clear()
+        self._delete(self.root)
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hadoop_path, True)
