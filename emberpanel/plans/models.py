@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberpanel.config import FEATURES
+from pyspark.ml.functions import vector_to_array
+
 from emberpanel.ml import trees
+from emberpanel.ml.attribution import attribution, leaf_paths, tree_nodes
 from emberpanel.ml.extra_trees import grow_forest
 from emberpanel.ml.extra_trees import importances as extra_importances
 from emberpanel.ml.features import balanced_weight, in_split, labelled
@@ -222,3 +225,19 @@ def model_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(curve.join(F.broadcast(ap), how="left").select(
             F.lit(name).alias("model"), "threshold", "precision", "recall", "ap"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def shap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test row and feature: tree Shapley value of the uncalibrated boosted margin, base, margin,
+    and the feature's mean absolute value over test rows."""
+    model = boosted_model(spark, data_dir)
+    gbt = model.stages[-1]
+    data_path = model_path(spark, "boosted_trees", _inputs(data_dir)) + "/stages/*/data"
+    leaves, expected = leaf_paths(tree_nodes(spark, data_path))
+    rows = model_rows(spark, data_dir).where(in_split("test"))
+    margins = model.transform(rows).select(
+        "unit_id", "data", vector_to_array("rawPrediction")[1].alias("margin"))
+    phis = attribution(rows, FEATURES, leaves, expected, list(gbt.treeWeights))
+    summary = phis.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi"))
+    return (phis.join(margins, ["unit_id", "data"]).join(F.broadcast(summary), "feature")
+            .select("unit_id", "data", "feature", "phi", "base", "margin", "mean_abs_phi"))
