@@ -28,9 +28,9 @@ def tree_nodes(spark: SparkSession, data_path: str) -> list[dict]:
     """Nodes of every tree from a saved tree-ensemble model's ``data`` folder (model-sized)."""
     df = spark.read.parquet(data_path).select(
         "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("value"),
-        F.col("nodeData.impurityStats")[0].alias("cover"), F.col("nodeData.leftChild").alias("left"),
+        F.get(F.col("nodeData.impurityStats"), 0).alias("cover"), F.col("nodeData.leftChild").alias("left"),
         F.col("nodeData.rightChild").alias("right"), F.col("nodeData.split.featureIndex").alias("feature"),
-        F.col("nodeData.split.leftCategoriesOrThreshold")[0].alias("threshold"))
+        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"))
     return [r.asDict() for r in df.collect()]
 
 

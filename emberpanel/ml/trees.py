@@ -13,9 +13,17 @@ from emberpanel.ml.features import assembler, balanced_weight, p1, positive_weig
 SEED = 42
 
 
+# Training rows per learner task. Tree learners run a few aggregation jobs per tree
+# level; below this many rows a task's fixed cost outweighs its work, so small
+# training sets use fewer tasks and large ones use every core.
+ROWS_PER_TASK = 50_000
+
+
 def _spread(data: DataFrame) -> DataFrame:
-    """Spread training rows over the session's parallelism: tree learners run one task per partition."""
-    return data.repartition(data.sparkSession.sparkContext.defaultParallelism)
+    """Spread training rows over as many tasks as their count warrants, up to the parallelism."""
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    rows = data.count()
+    return data.repartition(max(1, min(cores, -(-rows // ROWS_PER_TASK))))
 
 
 def fit_random_forest(train: DataFrame, trees: int = 300, depth: int = 15, min_leaf: int = 6,
@@ -32,8 +40,7 @@ def fit_random_forest(train: DataFrame, trees: int = 300, depth: int = 15, min_l
 def _gbt(rounds: int, depth: int, step: float, subsample: float, features: str, seed: int) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="w", maxIter=rounds, maxDepth=depth,
-        stepSize=step, subsamplingRate=subsample, featureSubsetStrategy=features, seed=seed, maxBins=64,
-        cacheNodeIds=True)
+        stepSize=step, subsamplingRate=subsample, featureSubsetStrategy=features, seed=seed, maxBins=64)
 
 
 def prefix_average_precision(model, scored: DataFrame) -> DataFrame:
@@ -95,10 +102,13 @@ def fit_boosted(train: DataFrame, validation: DataFrame, rounds: int = 40, depth
 
 def fit_boosted_plain(train: DataFrame, rounds: int = 300, depth: int = 5, seed: int = SEED) -> PipelineModel:
     """Boosted trees with positives weighted by neg/pos and no early stopping (fold models)."""
-    data = _spread(assembler().transform(train.withColumn("w", positive_weight(train))))
+    data = _spread(assembler().transform(train.withColumn("w", positive_weight(train)))).cache()
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", maxIter=rounds,
                         maxDepth=depth, seed=seed, maxBins=64)
-    return PipelineModel(stages=[assembler(), gbt.fit(data)])
+    try:
+        return PipelineModel(stages=[assembler(), gbt.fit(data)])
+    finally:
+        data.unpersist()
 
 
 def calibrate(boosted: PipelineModel, validation: DataFrame) -> PipelineModel:

@@ -7,23 +7,23 @@ parameters and library version, and loaded by later jobs.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberpanel.config import FEATURES
-from pyspark.ml.functions import vector_to_array
-
+from emberpanel.config import FEATURES, MIN_MEAN_AUC
 from emberpanel.ml import trees
 from emberpanel.ml.attribution import attribution, leaf_paths, tree_nodes
 from emberpanel.ml.extra_trees import grow_forest
 from emberpanel.ml.extra_trees import importances as extra_importances
 from emberpanel.ml.features import balanced_weight, in_split, labelled
 from emberpanel.ml.store import model_path, model_stage
-from emberpanel.operators import metrics
+from emberpanel.operators import electre, metrics, splits
 from emberpanel.operators.splits import class_presence, require_both_classes
 from emberpanel.plans import staged
+from emberpanel.sources import collection as collection_ops
 from emberpanel.sources.stages import stage
-from emberpanel.sources.tables import table_path
+from emberpanel.sources.tables import read_table, table_path
 
 _INPUTS = ("climate_responses", "detections", "boundaries", "states")
 
@@ -150,23 +150,31 @@ def validation_scores(spark: SparkSession, data_dir: str, model: str) -> DataFra
 
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three models on validation: AUC, precision/recall at 0.5, break-even threshold, chosen."""
-    parts = []
-    for position, name in enumerate(MODELS):
-        val = validation_scores(spark, data_dir, name).cache()
-        auc = metrics.roc_auc(val).select("auc")
-        half = metrics.pr_at(val, 0.5).select(F.col("precision").alias("precision_at_half"),
-                                              F.col("recall").alias("recall_at_half"))
-        even = metrics.break_even(val).select(F.col("threshold").alias("break_even_threshold"))
-        k = F.lit(1).alias("_k")
-        row = (auc.select("*", k).join(half.select("*", k), "_k").join(even.select("*", k), "_k")
-               .select(F.lit(name).alias("model"), F.lit(position).alias("position"), "auc",
-                       "precision_at_half", "recall_at_half", "break_even_threshold"))
-        parts.append(row)
-    table = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    # Three rows: the best AUC wins, ties in model order.
-    order = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("position"))
-    return table.withColumn("chosen", F.row_number().over(order) == 1).drop("position")
+    """The three models on validation: AUC, precision/recall at 0.5, break-even threshold, chosen.
+
+    Written as a stage (three rows), so the jobs that need the chosen model read it back
+    instead of rescoring every model.
+    """
+    def build() -> DataFrame:
+        parts = []
+        for position, name in enumerate(MODELS):
+            val = validation_scores(spark, data_dir, name).cache()
+            auc = metrics.roc_auc(val).select("auc")
+            half = metrics.pr_at(val, 0.5).select(F.col("precision").alias("precision_at_half"),
+                                                  F.col("recall").alias("recall_at_half"))
+            even = metrics.break_even(val).select(F.col("threshold").alias("break_even_threshold"))
+            k = F.lit(1).alias("_k")
+            row = (auc.select("*", k).join(half.select("*", k), "_k").join(even.select("*", k), "_k")
+                   .select(F.lit(name).alias("model"), F.lit(position).alias("position"), "auc",
+                           "precision_at_half", "recall_at_half", "break_even_threshold"))
+            parts.append(row)
+        table = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        # Three rows: the best AUC wins, ties in model order.
+        order = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("position"))
+        return table.withColumn("chosen", F.row_number().over(order) == 1).drop("position")
+
+    return stage(spark, "model_selection", build, _inputs(data_dir)).select(
+        "model", "auc", "precision_at_half", "recall_at_half", "break_even_threshold", "chosen")
 
 
 def chosen_model(spark: SparkSession, data_dir: str) -> str:
@@ -241,3 +249,90 @@ def shap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = phis.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi"))
     return (phis.join(margins, ["unit_id", "data"]).join(F.broadcast(summary), "feature")
             .select("unit_id", "data", "feature", "phi", "base", "margin", "mean_abs_phi"))
+
+
+class QualityGateError(RuntimeError):
+    """The cross-validated AUC is below the quality gate; no model should be trusted."""
+
+
+def fold_auc_table(spark: SparkSession, data_dir: str, k: int = 3, rounds: int = 300, depth: int = 5) -> DataFrame:
+    """Stage: per month fold, training and validation rows and the fold model's exact AUC,
+    with the mean, population spread and gate verdict on every row."""
+    params = {"k": k, "rounds": rounds, "depth": depth}
+
+    def build() -> DataFrame:
+        rows = model_rows(spark, data_dir)
+        folds = splits.month_folds(staged.features(spark, data_dir), k)
+        splits.require_no_leak(splits.fold_bounds(folds))
+        parts = []
+        for fold in range(1, k + 1):
+            # One row per calendar month and role: small enough to broadcast at any data size.
+            roles = F.broadcast(folds.where(F.col("fold") == fold).select("data", "role"))
+            in_fold = rows.join(roles, "data")
+            train = in_fold.where(F.col("role") == "train")
+            validation = in_fold.where(F.col("role") == "validation")
+            model = trees.fit_boosted_plain(train, rounds=rounds, depth=depth)
+            auc = metrics.roc_auc(trees.score(model, validation)).select("auc")
+            sizes = in_fold.agg(F.count_if(F.col("role") == "train").alias("train_rows"),
+                                F.count_if(F.col("role") == "validation").alias("validation_rows"))
+            parts.append(sizes.crossJoin(auc).select(F.lit(fold).cast("int").alias("fold"), "train_rows",
+                                                     "validation_rows", "auc"))
+        table = parts[0]
+        for part in parts[1:]:
+            table = table.unionByName(part)
+        every = Window.partitionBy()  # k rows
+        return (table.withColumn("mean_auc", F.avg("auc").over(every))
+                .withColumn("std_auc", F.stddev_pop("auc").over(every))
+                .withColumn("passed", F.coalesce(F.col("mean_auc") >= F.lit(MIN_MEAN_AUC), F.lit(False))))
+
+    return stage(spark, "fold_auc", build, _inputs(data_dir), params).select(
+        "fold", "train_rows", "validation_rows", "auc", "mean_auc", "std_auc", "passed")
+
+
+def require_quality(table: DataFrame) -> DataFrame:
+    """Raise QualityGateError when the fold table says the mean AUC is under the gate."""
+    row = table.select("mean_auc", "passed").first()
+    if row is None or not row["passed"]:
+        mean = None if row is None else row["mean_auc"]
+        raise QualityGateError(f"mean cross-validated AUC {mean} is below {MIN_MEAN_AUC}; stopping the run")
+    return table
+
+
+def fold_auc_validation(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Boosted trees cross-validated over month folds: AUC per fold, mean and spread.
+
+    The table is written first, then the run stops with QualityGateError when the mean
+    AUC is below the gate.
+    """
+    return require_quality(fold_auc_table(spark, data_dir, k))
+
+
+def risk_classification_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run, landed files to unit risk table; every step is a stage reused when complete.
+
+    Order: units, climate panel, monthly counts, feature panel, request triage, the
+    cross-validated quality gate (stops the run below it), the three model fits, model
+    choice, test report, scoring of every row, then ELECTRE Tri-B classes of the units'
+    mean scores with profiles calibrated to those scores.
+    """
+    staged.units(spark, data_dir)
+    staged.climate(spark, data_dir)
+    staged.counts(spark, data_dir)
+    staged.features(spark, data_dir)
+    stage(spark, "request_triage", lambda: collection_ops.triage(read_table(spark, data_dir, "request_log")),
+          [table_path(data_dir, "request_log")])
+    fold_auc_validation(spark, data_dir)
+    random_forest_model(spark, data_dir)
+    extra_trees_scores(spark, data_dir)
+    calibrated_model(spark, data_dir)
+    chosen = chosen_model(spark, data_dir)
+    stage(spark, "test_report", lambda: test_evaluation(spark, data_dir), _inputs(data_dir), {"model": chosen})
+    scored = batch_scoring(spark, data_dir)
+
+    def build() -> DataFrame:
+        probs = electre.unit_probabilities(scored)
+        classes = electre.classify(probs, electre.profiles(probs))
+        names = staged.units(spark, data_dir).select("unit_id", "name")
+        return classes.join(names, "unit_id", "left").select("unit_id", "name", "prob", "class", "class_rank")
+
+    return stage(spark, "risk_table", build, _inputs(data_dir), {"model": chosen})
