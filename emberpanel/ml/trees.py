@@ -18,6 +18,10 @@ SEED = 42
 # training sets use fewer tasks and large ones use every core.
 ROWS_PER_TASK = 50_000
 
+# Memory for one pass's node statistics. A forest of deep trees has many open nodes per
+# level; a larger budget splits more of them per pass over the data, so fewer passes.
+NODE_BATCH_MB = 1024
+
 
 def _spread(data: DataFrame) -> DataFrame:
     """Spread training rows over as many tasks as their count warrants, up to the parallelism."""
@@ -33,7 +37,7 @@ def fit_random_forest(train: DataFrame, trees: int = 300, depth: int = 15, min_l
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="w", numTrees=trees, maxDepth=depth,
         minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", seed=seed, maxBins=64,
-        cacheNodeIds=True)
+        cacheNodeIds=True, maxMemoryInMB=NODE_BATCH_MB)
     return PipelineModel(stages=[assembler(), rf.fit(data)])
 
 
