@@ -6,6 +6,8 @@ parameters and library version, and loaded by later jobs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -264,14 +266,20 @@ def fold_auc_table(spark: SparkSession, data_dir: str, k: int = 3, rounds: int =
         rows = model_rows(spark, data_dir)
         folds = splits.month_folds(staged.features(spark, data_dir), k)
         splits.require_no_leak(splits.fold_bounds(folds))
-        parts = []
-        for fold in range(1, k + 1):
+        def fit(fold: int):
             # One row per calendar month and role: small enough to broadcast at any data size.
             roles = F.broadcast(folds.where(F.col("fold") == fold).select("data", "role"))
             in_fold = rows.join(roles, "data")
-            train = in_fold.where(F.col("role") == "train")
+            model = trees.fit_boosted_plain(in_fold.where(F.col("role") == "train"), rounds=rounds, depth=depth)
+            return fold, in_fold, model
+
+        # The fold models are independent: fitting them from parallel threads lets Spark run
+        # their many small per-round jobs side by side.
+        with ThreadPoolExecutor(max_workers=k) as pool:
+            fitted = list(pool.map(fit, range(1, k + 1)))
+        parts = []
+        for fold, in_fold, model in fitted:
             validation = in_fold.where(F.col("role") == "validation")
-            model = trees.fit_boosted_plain(train, rounds=rounds, depth=depth)
             auc = metrics.roc_auc(trees.score(model, validation)).select("auc")
             sizes = in_fold.agg(F.count_if(F.col("role") == "train").alias("train_rows"),
                                 F.count_if(F.col("role") == "validation").alias("validation_rows"))
@@ -322,9 +330,12 @@ def risk_classification_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stage(spark, "request_triage", lambda: collection_ops.triage(read_table(spark, data_dir, "request_log")),
           [table_path(data_dir, "request_log")])
     fold_auc_validation(spark, data_dir)
-    random_forest_model(spark, data_dir)
-    extra_trees_scores(spark, data_dir)
-    calibrated_model(spark, data_dir)
+    # The three fits read the same written panel and write their own stages: run them side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        fits = [pool.submit(fit, spark, data_dir) for fit in (random_forest_model, extra_trees_scores,
+                                                                calibrated_model)]
+        for done in fits:
+            done.result()
     chosen = chosen_model(spark, data_dir)
     stage(spark, "test_report", lambda: test_evaluation(spark, data_dir), _inputs(data_dir), {"model": chosen})
     scored = batch_scoring(spark, data_dir)
