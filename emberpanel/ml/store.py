@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from emberpanel.session import code_version, stage_root
-from emberpanel.sources.stages import path_exists
+from emberpanel.sources.stages import complete_attempt, new_attempt
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +22,18 @@ def model_path(spark: SparkSession, name: str, inputs: Sequence[str], params: di
 
 def model_stage(spark: SparkSession, name: str, fit: Callable[[], PipelineModel], inputs: Sequence[str],
                 params: dict | None = None) -> PipelineModel:
-    """Load model ``name`` when saved completely, else fit and save it (metadata last)."""
-    path = model_path(spark, name, inputs, params)
-    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        log.info("reusing model %s at %s", name, path)
-        return PipelineModel.load(path)
+    """Load model ``name`` when saved completely, else fit and save it in a new attempt folder."""
+    done = saved_model(spark, name, inputs, params)
+    if done:
+        log.info("reusing model %s at %s", name, done)
+        return PipelineModel.load(done)
     model = fit()
-    model.write().overwrite().save(path)
-    log.info("saved model %s at %s", name, path)
+    attempt = new_attempt(model_path(spark, name, inputs, params))
+    model.write().save(attempt)
+    log.info("saved model %s at %s", name, attempt)
     return model
+
+
+def saved_model(spark: SparkSession, name: str, inputs: Sequence[str], params: dict | None = None) -> str | None:
+    """Folder of the newest completely saved model ``name`` (its metadata is written last), or None."""
+    return complete_attempt(spark, model_path(spark, name, inputs, params), "metadata/_SUCCESS")

@@ -19,12 +19,12 @@ from emberpanel.ml.attribution import attribution, leaf_paths, tree_nodes
 from emberpanel.ml.extra_trees import grow_forest
 from emberpanel.ml.extra_trees import importances as extra_importances
 from emberpanel.ml.features import balanced_weight, in_split, labelled
-from emberpanel.ml.store import model_path, model_stage
+from emberpanel.ml.store import model_path, model_stage, saved_model
 from emberpanel.operators import electre, metrics, splits
 from emberpanel.operators.splits import class_presence, require_both_classes
 from emberpanel.plans import staged
 from emberpanel.sources import collection as collection_ops
-from emberpanel.sources.stages import stage
+from emberpanel.sources.stages import complete_attempt, new_attempt, stage
 from emberpanel.sources.tables import read_table, table_path
 
 _INPUTS = ("climate_responses", "detections", "boundaries", "states")
@@ -49,13 +49,19 @@ def random_forest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def boosted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     rows = model_rows(spark, data_dir)
-    fit = lambda: trees.fit_boosted(rows.where(in_split("train")), rows.where(in_split("validation")))[0]
+
+    def fit() -> PipelineModel:
+        return trees.fit_boosted(rows.where(in_split("train")), rows.where(in_split("validation")))[0]
+
     return model_stage(spark, "boosted_trees", fit, _inputs(data_dir))
 
 
 def calibrated_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     rows = model_rows(spark, data_dir)
-    fit = lambda: trees.calibrate(boosted_model(spark, data_dir), rows.where(in_split("validation")))
+
+    def fit() -> PipelineModel:
+        return trees.calibrate(boosted_model(spark, data_dir), rows.where(in_split("validation")))
+
     return model_stage(spark, "calibrated_boosted", fit, _inputs(data_dir))
 
 
@@ -103,7 +109,7 @@ def extra_trees_scores(spark: SparkSession, data_dir: str, trees_n: int = 300, m
         scores, nodes, work = grow_forest(prepared.select("rid", "x", "y", "w", "fit"), len(FEATURES),
                                           trees_n, max_depth, min_leaf)
         holder["work"] = work
-        nodes.write.mode("overwrite").parquet(nodes_path)
+        nodes.write.mode("errorifexists").parquet(new_attempt(nodes_path))
         return prepared.join(scores, "rid").select("unit_id", "data", "split", "y", "score")
 
     try:
@@ -116,8 +122,8 @@ def extra_trees_scores(spark: SparkSession, data_dir: str, trees_n: int = 300, m
 def extra_trees_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved node table of the extra-trees model (tree, node, feature, cut, gain, value)."""
     extra_trees_scores(spark, data_dir)
-    return spark.read.parquet(model_path(spark, "extra_trees", _inputs(data_dir),
-                                         {"trees": 300, "depth": 25, "min_leaf": 3}))
+    nodes_path = model_path(spark, "extra_trees", _inputs(data_dir), {"trees": 300, "depth": 25, "min_leaf": 3})
+    return spark.read.parquet(complete_attempt(spark, nodes_path))
 
 
 def extra_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +248,7 @@ def shap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     and the feature's mean absolute value over test rows."""
     model = boosted_model(spark, data_dir)
     gbt = model.stages[-1]
-    data_path = model_path(spark, "boosted_trees", _inputs(data_dir)) + "/stages/*/data"
+    data_path = saved_model(spark, "boosted_trees", _inputs(data_dir)) + "/stages/*/data"
     leaves, expected = leaf_paths(tree_nodes(spark, data_path))
     rows = model_rows(spark, data_dir).where(in_split("test"))
     margins = model.transform(rows).select(
@@ -259,7 +265,7 @@ class QualityGateError(RuntimeError):
 
 def fold_auc_table(spark: SparkSession, data_dir: str, k: int = 3, rounds: int = 300, depth: int = 5) -> DataFrame:
     """Stage: per month fold, training and validation rows and the fold model's exact AUC,
-    with the mean, population spread and gate verdict on every row."""
+    with the mean, population spread and gate outcome on every row."""
     params = {"k": k, "rounds": rounds, "depth": depth}
 
     def build() -> DataFrame:

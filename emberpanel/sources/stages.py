@@ -1,15 +1,17 @@
 """Stage tables: write a job's result once, reuse it while it is complete.
 
-A stage is a Parquet folder under the stage root. It counts as written only when
-Spark's job commit left its ``_SUCCESS`` marker, so a run that stopped half-way is
-rebuilt, never half-read. Reading the stage back also cuts the lineage, so a lost
-executor later on recomputes from the stage, not from the landed files.
+A stage is a folder under the stage root; each build writes a new attempt folder inside
+it, never over an earlier one. An attempt counts as written only when Spark's job commit
+left its ``_SUCCESS`` marker, so a run that stopped half-way is rebuilt, never half-read,
+and readers take the newest complete attempt. Reading the stage back also cuts the
+lineage, so a lost executor later on recomputes from the stage, not from the landed files.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def complete_attempt(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest attempt folder under ``path`` holding ``marker``, or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    attempts = sorted((st for st in fs.listStatus(root) if st.isDirectory()),
+                      key=lambda st: st.getModificationTime(), reverse=True)
+    for st in attempts:
+        folder = st.getPath().toString()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{marker}")):
+            return folder
+    return None
+
+
+def new_attempt(path: str) -> str:
+    """A fresh attempt folder under ``path``."""
+    return f"{path}/{uuid.uuid4().hex}"
+
+
 def stage_path(spark: SparkSession, name: str, inputs: Sequence[str], params: dict | None = None,
                stage_dir: str | None = None) -> str:
     """Location of a stage built from ``inputs`` with ``params`` by this library version."""
@@ -51,15 +74,17 @@ def stage(spark: SparkSession, name: str, build: Callable[[], DataFrame], inputs
           partition_by: Sequence[str] = (), refresh: bool = False) -> DataFrame:
     """Return stage ``name``: read it when complete, else build, write and read it."""
     path = stage_path(spark, name, inputs, params, stage_dir)
-    if not refresh and path_exists(spark, f"{path}/_SUCCESS"):
-        log.info("reusing stage %s at %s", name, path)
-        return spark.read.parquet(path)
-    log.info("writing stage %s at %s", name, path)
-    writer = build().write.mode("overwrite")
+    done = None if refresh else complete_attempt(spark, path)
+    if done:
+        log.info("reusing stage %s at %s", name, done)
+        return spark.read.parquet(done)
+    attempt = new_attempt(path)
+    log.info("writing stage %s at %s", name, attempt)
+    writer = build().write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    writer.parquet(attempt)
+    return spark.read.parquet(attempt)
 
 
 class WorkTables:
@@ -71,8 +96,6 @@ class WorkTables:
     """
 
     def __init__(self, spark: SparkSession, job: str):
-        import uuid
-
         from emberpanel.session import checkpoint_root
 
         self.spark = spark
@@ -81,7 +104,7 @@ class WorkTables:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self._made.append(path)
         return self.spark.read.parquet(path)
 
