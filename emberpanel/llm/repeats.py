@@ -11,14 +11,17 @@ corpus, so the search runs in two steps:
 * Extension. Only around shared anchors are all whole windows hashed (128 bits) and given to the
   smallest document that holds them.
 
-Each task settles what it can by itself: of several documents with one key it sends on the
-smallest only, the others' rows are settled and travel under a key of their own. A passage that
-stands in a third of all documents therefore puts no more rows on one key than there are slices.
+Each task settles what it can by itself. Of several documents with one key it sends on the smallest
+only; the others' rows are settled and travel under a key of their own. Of several places with one key
+in one document it sends on the first, and finds the others again when it has the text before it. So
+neither a passage in a third of all documents nor a text of one repeated word puts more rows on a key
+than there are slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -42,18 +45,16 @@ def _starts(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(text)) - skipped[text] + bounds[:-1][text], text
 
 
-def _settle(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows share their key with another id here, and which of them hold a larger id than the smallest."""
-    order = np.lexsort((ids, keys))
+def _settle(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows to send on (the first for each key and id), whether another id shares their key, and whether a smaller one does."""
+    order = np.lexsort((ids, keys))  # stable: places stay in order
     k, d = keys[order], ids[order]
-    new = np.concatenate([[True], k[1:] != k[:-1]]) if len(k) else np.zeros(0, bool)
-    group = np.cumsum(new) - 1
-    first = np.flatnonzero(new)
-    last = np.concatenate([first[1:], [len(k)]]) - 1 if len(k) else first
-    shared, later = np.empty(len(k), bool), np.empty(len(k), bool)
-    shared[order] = (d[first] != d[last])[group]
-    later[order] = d != d[first][group]
-    return shared, later
+    new_key = np.concatenate([[True], k[1:] != k[:-1]])[: len(k)]
+    new_row = new_key | np.concatenate([[True], d[1:] != d[:-1]])[: len(k)]
+    first = np.flatnonzero(new_key)
+    last = np.append(first[1:], len(k))[: len(first)] - 1
+    group = (np.cumsum(new_key) - 1)[new_row]
+    return order[new_row], (d[first] != d[last])[group], d[new_row] != d[first][group]
 
 
 def _own_keys(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -62,22 +63,35 @@ def _own_keys(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, own: np.nda
     return np.where(own, alone, keys)
 
 
-def _anchor_rows(window: int):
-    length = window - PERIOD + 1
+def _anchors(words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, text and key of the windows at cover positions of every text that has room for a whole window."""
     on_cover = np.zeros(PERIOD, bool)
     on_cover[list(COVER)] = True
+    length = window - PERIOD + 1
+    starts, text = _starts(bounds, length)
+    take = on_cover[(starts - bounds[:-1][text]) % PERIOD] & (np.diff(bounds)[text] >= window)
+    starts, text = starts[take], text[take]
+    return starts, text, wh.window_hashes(words, starts, length)
+
+
+def _equal_places(part: pa.RecordBatch, bounds: np.ndarray, starts: np.ndarray, text: np.ndarray,
+                  keys: np.ndarray) -> np.ndarray:
+    """Which starts have the key of one of their own text's ``places``."""
+    places = part.column("places")
+    owner = np.repeat(np.arange(part.num_rows), places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    named = np.searchsorted(starts, places.flatten().to_numpy(zero_copy_only=False) + bounds[:-1][owner])
+    marked = wh.mix(keys + text.astype(np.uint64))
+    return np.isin(marked, marked[named])
 
+
+def _anchor_rows(window: int):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in wh.slices(batches, max_bytes=COMBINE_BYTES):
             words, bounds = wh.words_of(part.column("text"))
-            starts, text = _starts(bounds, length)
-            place = starts - bounds[:-1][text]
-            # A text too short for one whole window has nothing to share.
-            take = on_cover[place % PERIOD] & (np.diff(bounds)[text] >= window)
-            starts, text, place = starts[take], text[take], place[take]
-            keys = wh.window_hashes(words, starts, length)
-            ids = part.column("doc_id").to_numpy(zero_copy_only=False)[text]
-            shared, later = _settle(keys, ids)
+            starts, text, keys = _anchors(words, bounds, window)
+            ids, place = part.column("doc_id").to_numpy(zero_copy_only=False)[text], starts - bounds[:-1][text]
+            sent, shared, later = _settle(keys, ids)
+            keys, ids, place = keys[sent], ids[sent], place[sent]
             yield pa.record_batch(
                 [pa.array(_own_keys(keys, ids, place, later).view(np.int64)), pa.array(ids, pa.int64()),
                  pa.array(place, pa.int32()), pa.array(shared)], ["key", "doc_id", "place", "settled"])
@@ -94,9 +108,9 @@ def _window_rows(window: int):
             if not part.num_rows:
                 continue
             words, bounds = wh.words_of(part.column("text"))
-            places = part.column("places")
-            text = np.repeat(np.arange(part.num_rows), places.value_lengths().to_numpy(zero_copy_only=False))
-            anchors = places.flatten().to_numpy(zero_copy_only=False) + bounds[:-1][text]
+            starts, text, keys = _anchors(words, bounds, window)
+            anchors = _equal_places(part, bounds, starts, text, keys)
+            anchors, text = starts[anchors], text[anchors]
             edge = np.zeros(len(words) + 1, np.int32)  # +1 where a stretch of starts begins, -1 after it
             np.add.at(edge, np.maximum(anchors - reach, bounds[:-1][text]), 1)
             np.add.at(edge, anchors + 1, -1)
@@ -105,7 +119,8 @@ def _window_rows(window: int):
             starts, text = starts[take], text[take]
             low, high = wh.window_hashes(words, starts, window, 1), wh.window_hashes(words, starts, window, 2)
             ids, place = part.column("doc_id").to_numpy(zero_copy_only=False)[text], starts - bounds[:-1][text]
-            _, later = _settle(low ^ wh.mix(high), ids)
+            sent, _, later = _settle(low ^ wh.mix(high), ids)
+            low, high, ids, place = low[sent], high[sent], ids[sent], place[sent]
             yield pa.record_batch(
                 [pa.array(_own_keys(low, ids, place, later).view(np.int64)), pa.array(high.view(np.int64)),
                  pa.array(ids, pa.int64()), pa.array(place, pa.int32()), pa.array(later)],
@@ -117,26 +132,21 @@ def _window_rows(window: int):
 def _cleaned_rows(window: int):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in wh.slices(batches):
-            out: dict[str, list] = {"text": [], "n_words": [], "n_removed": []}
-            for text, places in zip(part.column("text"), part.column("places")):
-                words = (text.as_py() or "").encode().split()  # ASCII white space only
-                gone = 0
-                if places.is_valid:
-                    edge = np.zeros(len(words) + 1, np.int64)
-                    at = places.values.to_numpy(zero_copy_only=False)
-                    np.add.at(edge, at, 1)
-                    np.add.at(edge, at + window, -1)
-                    keep = np.cumsum(edge[:-1]) == 0
-                    gone = int(len(words) - keep.sum())
-                    kept = [w for w, k in zip(words, keep.tolist()) if k]
-                else:
-                    kept = words
-                out["text"].append(b" ".join(kept).decode())
-                out["n_words"].append(len(words))
-                out["n_removed"].append(gone)
+            words, bounds = wh.words_of(part.column("text"))
+            starts, text = _starts(bounds, window)
+            gone = starts[_equal_places(part, bounds, starts, text, wh.window_hashes(words, starts, window))]
+            edge = np.zeros(len(words) + 1, np.int32)
+            np.add.at(edge, gone, 1)
+            np.add.at(edge, gone + window, -1)
+            keep = np.cumsum(edge[:-1]) == 0
+            texts = [
+                b" ".join(compress((t.as_py() or "").encode().split(), keep[a:b].tolist())).decode()  # ASCII white space only
+                for t, a, b in zip(part.column("text"), bounds[:-1].tolist(), bounds[1:].tolist())]
+            kept = np.concatenate([[0], np.cumsum(keep)])
+            n_words = np.diff(bounds)
             yield pa.record_batch(
-                [part.column("doc_id"), pa.array(out["text"], pa.string()), pa.array(out["n_words"], pa.int64()),
-                 pa.array(out["n_removed"], pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
+                [part.column("doc_id"), pa.array(texts, pa.string()), pa.array(n_words, pa.int64()),
+                 pa.array(n_words - np.diff(kept[bounds]), pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
     return rows
 
