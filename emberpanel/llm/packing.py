@@ -143,7 +143,7 @@ def choose_cuts(places: list[int], prices: list[float], size: int = SEQUENCE) ->
             queue.popleft()
         best = queue[0]
         spent = cost[best] + at[best] + size - place
-        while at[half] < place - size // 2:
+        while half < len(at) - 1 and at[half] < place - size // 2:
             half += 1
         if at[half] == place - size // 2 and cost[half] < spent:
             best, spent = half, cost[half]
