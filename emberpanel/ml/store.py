@@ -10,13 +10,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from emberpanel.session import code_version, stage_root
-from emberpanel.sources.stages import complete_attempt, new_attempt
+from emberpanel.sources.stages import complete_attempt, input_state, new_attempt
 
 log = logging.getLogger(__name__)
 
 
 def model_path(spark: SparkSession, name: str, inputs: Sequence[str], params: dict | None = None) -> str:
-    key = "|".join([code_version(), *inputs, repr(sorted((params or {}).items()))])
+    key = "|".join([code_version(), *input_state(spark, inputs), repr(sorted((params or {}).items()))])
     return f"{stage_root(spark)}/models/{name}/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 

@@ -14,8 +14,7 @@ SEED = 42
 
 
 # Training rows per learner task. Tree learners run a few aggregation jobs per tree
-# level; below this many rows a task's fixed cost outweighs its work, so small
-# training sets use fewer tasks and large ones use every core.
+# level; below this many rows a task's fixed cost outweighs its work.
 ROWS_PER_TASK = 50_000
 
 # Memory for one pass's node statistics. A forest of deep trees has many open nodes per
@@ -24,10 +23,13 @@ NODE_BATCH_MB = 1024
 
 
 def _spread(data: DataFrame) -> DataFrame:
-    """Spread training rows over as many tasks as their count warrants, up to the parallelism."""
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    rows = data.count()
-    return data.repartition(max(1, min(cores, -(-rows // ROWS_PER_TASK))))
+    """Spread training rows over as many tasks as their count warrants, the same rows in the same order each time.
+
+    Spark seeds its row sampling per partition. Partitions that depend on the data alone therefore give
+    the same model on any cluster.
+    """
+    tasks = max(1, -(-data.count() // ROWS_PER_TASK))
+    return data.repartition(tasks, "unit_id", "data").sortWithinPartitions("unit_id", "data")
 
 
 def fit_random_forest(train: DataFrame, trees: int = 300, depth: int = 15, min_leaf: int = 6,
@@ -101,6 +103,7 @@ def fit_boosted(train: DataFrame, validation: DataFrame, rounds: int = 40, depth
                 break
     kept = best_round or rounds
     model = full if kept == rounds else _gbt(kept, depth, step, subsample, features, seed).fit(data)
+    data.unpersist()
     return PipelineModel(stages=[assembler(), model]), kept
 
 

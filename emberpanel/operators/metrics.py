@@ -104,13 +104,16 @@ def pr_curve(scored: DataFrame, **kw) -> DataFrame:
 
 
 def pr_at(scored: DataFrame, at: float = 0.5, **kw) -> DataFrame:
-    """Precision and recall at the smallest distinct score >= ``at``; (NULL, 1, 0) if none."""
+    """Precision and recall at the smallest distinct score >= ``at``; (NULL, 1, 0) if none.
+
+    Recall stays NULL where there are no positives.
+    """
     pts = pr_points(scored, **kw).where(F.col("threshold") >= F.lit(at))
     best = pts.agg(F.min_by(F.struct("threshold", "precision", "recall"), F.col("threshold")).alias("b"))
     return best.select(
         F.col("b.threshold").alias("threshold"),
-        F.coalesce(F.col("b.precision"), F.lit(1.0)).alias("precision"),
-        F.coalesce(F.col("b.recall"), F.lit(0.0)).alias("recall"),
+        F.when(F.col("b.threshold").isNull(), F.lit(1.0)).otherwise(F.col("b.precision")).alias("precision"),
+        F.when(F.col("b.threshold").isNull(), F.lit(0.0)).otherwise(F.col("b.recall")).alias("recall"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberpanel.config import CLIMATE_VARIABLES, OBSERVATION_COLUMNS
-from emberpanel.sources.climate import MISSING_SENTINEL, month_keys
+from emberpanel.sources.climate import MISSING_SENTINEL
 from emberpanel.sources.detections import confident, in_box
 
 
@@ -57,13 +57,17 @@ def duplicate_observations(raw: DataFrame) -> DataFrame:
 
 
 def late_by_window(raw: DataFrame, windows: DataFrame) -> DataFrame:
-    """window_id, day_start, rows, late, early, max_days_late per window that has detections."""
+    """window_id, day_start, rows, late, early, max_days_late per window that has detections.
+
+    Detections are counted per window and day before the join, so a large window is a few rows there.
+    """
     w = windows.select("window_id", "day_start", "day_end")
-    joined = raw.select("window_id", "acq_date").join(w, "window_id", "left")
+    joined = raw.groupBy("window_id", "acq_date").agg(F.count(F.lit(1)).alias("n")).join(w, "window_id", "left")
     late = F.col("acq_date") < F.col("day_start")
     early = F.col("acq_date") > F.col("day_end")
     return joined.groupBy("window_id", "day_start").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late"), F.count_if(early).alias("early"),
+        F.sum("n").alias("rows"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late"),
+        F.sum(F.when(early, F.col("n")).otherwise(0)).alias("early"),
         F.max(F.when(late, F.datediff("day_start", "acq_date"))).cast("int").alias("max_days_late"))
 
 
@@ -87,18 +91,37 @@ def coverage_gaps(windows: DataFrame, log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("days")).drop("g")
 
 
-def missing_climate(latest: DataFrame, variables: Sequence[str] = CLIMATE_VARIABLES) -> DataFrame:
-    """unit_id, variable, months, sentinel, absent, missing from the latest response per unit."""
-    exploded = latest.select("unit_id", "parameter", F.explode(F.expr(month_keys())).alias("k"))
-    cells = exploded.select(
-        "unit_id",
-        F.explode(F.array(*[
-            F.struct(F.lit(v).alias("variable"),
-                     F.try_element_at(F.try_element_at(F.col("parameter"), F.lit(v)), F.col("k")).alias("value"))
-            for v in variables])).alias("c"))
+def missing_climate(months: DataFrame, variables: Sequence[str] = CLIMATE_VARIABLES) -> DataFrame:
+    """unit_id, variable, months, sentinel, absent, missing over the latest landing of each month."""
+    cells = months.select("unit_id", F.explode(F.array(*[
+        F.struct(F.lit(v).alias("variable"), F.col("values")[v].alias("value")) for v in variables])).alias("c"))
     value = F.col("c.value")
     return cells.groupBy("unit_id", F.col("c.variable").alias("variable")).agg(
         F.count(F.lit(1)).alias("months"),
         F.count_if(value == MISSING_SENTINEL).alias("sentinel"),
         F.count_if(value.isNull()).alias("absent"),
     ).withColumn("missing", F.col("sentinel") + F.col("absent"))
+
+
+def retry_windows(windows: DataFrame, log: DataFrame) -> DataFrame:
+    """product, day_start, day_end, days, windows and their common box: day ranges to request again.
+
+    A window is requested again when no logged attempt at it has status 200. Windows of one product that
+    overlap or follow each other day by day are merged. They are first reduced to one row per product and
+    first day, so the running window sees at most the days of the calendar.
+    """
+    landed = log.where(F.col("status") == 200).select("item").distinct()
+    item = F.concat(F.lit("detections/"), F.col("window_id").cast("string"))
+    box = [F.min("west").alias("west"), F.min("south").alias("south"), F.max("east").alias("east"), F.max("north").alias("north")]
+    by_start = (
+        windows.where(F.col("day_end") >= F.col("day_start")).withColumn("item", item).join(landed, "item", "left_anti")
+        .groupBy("product", "day_start").agg(F.max("day_end").alias("day_end"), F.count(F.lit(1)).alias("windows"), *box)
+    )
+    ordered = Window.partitionBy("product").orderBy("day_start")
+    reached = F.max("day_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("day_start") > F.date_add(reached, 1), F.lit(True)).cast("int")
+    runs = by_start.withColumn("opens", opens).withColumn("run", F.sum("opens").over(ordered))
+    return runs.groupBy("product", "run").agg(
+        F.min("day_start").alias("day_start"), F.max("day_end").alias("day_end"), F.sum("windows").alias("windows"), *box,
+    ).select("product", "day_start", "day_end", (F.datediff("day_end", "day_start") + 1).alias("days"), "windows",
+             "west", "south", "east", "north")

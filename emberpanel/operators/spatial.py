@@ -130,6 +130,21 @@ def points_in_units(points: DataFrame, index: DataFrame, cell: float = DEFAULT_C
     return tiled.join(lookup, ["tx", "ty"]).where(inside).drop("tx", "ty", "interior", "edges")
 
 
+def units_of_points(points: DataFrame, index: DataFrame, cell: float = DEFAULT_CELL,
+                    lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """Every point with the ``unit_id`` that strictly contains it, NULL for none.
+
+    A tile's units and edges are gathered first, so each point meets one row and is never repeated.
+    """
+    tiles = index.groupBy("tx", "ty").agg(F.collect_list(F.struct("unit_id", "interior", "edges")).alias("units"))
+    tiled = points.withColumn("tx", _tile(F.col(lon), cell)).withColumn("ty", _tile(F.col(lat), cell))
+    inside = F.expr(f"element_at(transform(filter(units, u -> u.interior OR {strictly_inside(lon, lat, 'u.edges')}), "
+                    "u -> u.unit_id), 1)")
+    return tiled.join(broadcast_if_small(tiles), ["tx", "ty"], "left").withColumn(
+        "unit_id", F.when(F.expr(f"exists(units, u -> u.interior OR {strictly_inside(lon, lat, 'u.edges')})"), inside)
+    ).drop("tx", "ty", "units")
+
+
 def undirected_edges(units: DataFrame) -> DataFrame:
     """unit_id, x1, y1, x2, y2 with (x1, y1) the lexicographically smaller endpoint."""
     e = unit_edges(units)

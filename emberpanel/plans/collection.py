@@ -11,7 +11,7 @@ from emberpanel.operators import quality
 from emberpanel.plans import staged
 from emberpanel.plans.duckdb_sql import CLEAN, FEATURES, LOCATED, OBS, pad, with_ctes
 from emberpanel.sources import collection
-from emberpanel.sources.climate import latest_responses
+from emberpanel.sources.climate import latest_months
 from emberpanel.sources.tables import read_table
 
 
@@ -157,28 +157,49 @@ g AS (SELECT day, day - CAST(row_number() OVER (ORDER BY day) AS INT) AS grp FRO
 SELECT min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INT) AS days FROM g GROUP BY grp"""
 
 
+def window_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detection windows that never landed, merged into contiguous day ranges per product, to request again."""
+    return quality.retry_windows(read_table(spark, data_dir, "fetch_windows"), read_table(spark, data_dir, "request_log"))
+
+
+WINDOW_RETRY_PLAN_SQL = """
+WITH again AS (
+  SELECT * FROM fetch_windows w WHERE day_end >= day_start
+    AND NOT EXISTS (SELECT 1 FROM request_log l WHERE l.item = 'detections/' || w.window_id AND l.status = 200)
+),
+days AS (SELECT DISTINCT product, CAST(unnest(generate_series(day_start, day_end, INTERVAL 1 DAY)) AS DATE) AS day FROM again),
+runs AS (
+  SELECT product, min(day) AS day_start, max(day) AS day_end
+  FROM (SELECT *, day - CAST(row_number() OVER (PARTITION BY product ORDER BY day) AS INT) AS g FROM days)
+  GROUP BY product, g
+)
+SELECT r.product, r.day_start, r.day_end, CAST(r.day_end - r.day_start + 1 AS INT) AS days, count(*) AS windows,
+       min(a.west) AS west, min(a.south) AS south, max(a.east) AS east, max(a.north) AS north
+FROM runs r JOIN again a ON a.product IS NOT DISTINCT FROM r.product AND a.day_start BETWEEN r.day_start AND r.day_end
+GROUP BY r.product, r.day_start, r.day_end"""
+
+
 def climate_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing monthly climate values per unit and variable: sentinel, absent and total."""
-    latest = latest_responses(read_table(spark, data_dir, "climate_responses"))
-    return quality.missing_climate(latest)
+    return quality.missing_climate(latest_months(read_table(spark, data_dir, "climate_responses")))
 
 
 CLIMATE_MISSING_REPORT_SQL = f"""
-WITH latest AS (
-  SELECT {pad('unit_code')} AS unit_id, parameter FROM climate_responses
-  QUALIFY row_number() OVER (PARTITION BY {pad('unit_code')} ORDER BY landed_at DESC, response_id DESC) = 1
-),
-months AS (
-  SELECT DISTINCT unit_id, m.key AS k
-  FROM latest, LATERAL (SELECT unnest(map_entries(parameter)) AS v) vv,
+WITH held AS (
+  SELECT DISTINCT {pad('unit_code')} AS unit_id, m.key AS k, landed_at, response_id
+  FROM climate_responses, LATERAL (SELECT unnest(map_entries(parameter)) AS v) vv,
        LATERAL (SELECT unnest(map_entries(vv.v.value)) AS m) mm
   WHERE length(m.key) = 6 AND TRY_CAST(substr(m.key, 1, 4) AS INT) IS NOT NULL
     AND TRY_CAST(substr(m.key, 5, 2) AS INT) BETWEEN 1 AND 12
 ),
+months AS (
+  SELECT unit_id, k, response_id FROM held
+  QUALIFY row_number() OVER (PARTITION BY unit_id, k ORDER BY landed_at DESC, response_id DESC) = 1
+),
 vars AS (SELECT unnest(['T2M', 'T2M_MAX', 'PRECTOTCORR', 'RH2M', 'WS2M', 'ALLSKY_SFC_SW_DWN']) AS variable),
 cells AS (
   SELECT m.unit_id, v.variable, l.parameter[v.variable][m.k] AS value
-  FROM months m JOIN latest l USING (unit_id), vars v
+  FROM months m JOIN climate_responses l USING (response_id), vars v
 )
 SELECT unit_id, variable, count(*) AS months, count(*) FILTER (WHERE value = -999.0) AS sentinel,
        count(*) FILTER (WHERE value IS NULL) AS absent,

@@ -110,14 +110,11 @@ counts AS (
 
 # Needs FEATURES before it.
 CLIMATE = f"""
-latest AS (
-  SELECT {pad('unit_code')} AS unit_id, parameter FROM climate_responses
-  QUALIFY row_number() OVER (PARTITION BY {pad('unit_code')} ORDER BY landed_at DESC, response_id DESC) = 1
-),
 cells AS (
-  SELECT unit_id, v.key AS var, m.key AS k, m.value AS val
-  FROM latest, LATERAL (SELECT unnest(map_entries(parameter)) AS v) vv,
+  SELECT {pad('unit_code')} AS unit_id, v.key AS var, m.key AS k, m.value AS val
+  FROM climate_responses, LATERAL (SELECT unnest(map_entries(parameter)) AS v) vv,
        LATERAL (SELECT unnest(map_entries(vv.v.value)) AS m) mm
+  QUALIFY rank() OVER (PARTITION BY {pad('unit_code')}, m.key ORDER BY landed_at DESC, response_id DESC) = 1
 ),
 climate AS (
   SELECT make_date(CAST(substr(k, 1, 4) AS INT), CAST(substr(k, 5, 2) AS INT), 1) AS data,

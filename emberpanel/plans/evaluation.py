@@ -93,8 +93,8 @@ def pr_at_half(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PR_AT_HALF_SQL = _SCORED_SQL + """
-SELECT min(threshold) AS threshold, coalesce(arg_min(precision, threshold), 1.0) AS precision,
-       coalesce(arg_min(recall, threshold), 0.0) AS recall
+SELECT min(threshold) AS threshold, CASE WHEN count(*) = 0 THEN 1.0 ELSE arg_min(precision, threshold) END AS precision,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE arg_min(recall, threshold) END AS recall
 FROM curve WHERE threshold >= 0.5"""
 
 

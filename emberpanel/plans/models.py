@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberpanel.config import FEATURES, MIN_MEAN_AUC
+from emberpanel.config import FEATURES, MIN_MEAN_AUC, TEST_START
 from emberpanel.ml import trees
 from emberpanel.ml.attribution import attribution, leaf_paths, tree_nodes
 from emberpanel.ml.extra_trees import grow_forest
@@ -259,6 +259,31 @@ def shap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("unit_id", "data", "feature", "phi", "base", "margin", "mean_abs_phi"))
 
 
+def risk_history(scored: DataFrame, months: int = 3, first: str = TEST_START) -> DataFrame:
+    """unit_id, data, months_scored, prob, class, class_rank, change per unit and month from ``first`` on.
+
+    ``prob`` is the unit's mean score over the month and the ``months`` - 1 before it. Each score is sent to
+    the months whose window holds it, which then are one aggregate. One set of profiles judges all rows.
+    """
+    ahead = F.sequence(F.lit(0), F.lit(months - 1))
+    tested = scored.where(F.col("data") >= F.lit(first).cast("date")).select("data").distinct()
+    means = (
+        scored.select("unit_id", "score", F.explode(F.transform(ahead, lambda k: F.add_months("data", k))).alias("data"))
+        .join(F.broadcast(tested), "data")
+        .groupBy("unit_id", "data").agg(F.count("score").cast("int").alias("months_scored"), F.avg("score").alias("prob"))
+    )
+    keyed = means.select(F.struct("unit_id", "data", "months_scored").alias("unit_id"), "prob")
+    classes = electre.classify(keyed, electre.profiles(keyed)).select("unit_id.*", "prob", "class", "class_rank")
+    before = classes.select("unit_id", F.add_months("data", 1).alias("data"), F.col("class_rank").alias("earlier"))
+    return classes.join(before, ["unit_id", "data"], "left").select(
+        "unit_id", "data", "months_scored", "prob", "class", "class_rank", (F.col("class_rank") - F.col("earlier")).alias("change"))
+
+
+def unit_risk_history(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """Risk class of every unit in each test month, from its mean score over a trailing window."""
+    return risk_history(batch_scoring(spark, data_dir), months)
+
+
 class QualityGateError(RuntimeError):
     """The cross-validated AUC is below the quality gate; no model should be trusted."""
 

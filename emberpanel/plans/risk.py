@@ -112,13 +112,13 @@ SELECT u.unit_id, u.name, u.parts, l.prob, l.class, l.class_rank,
 FROM unit_rows u LEFT JOIN labelled l USING (unit_id)"""
 
 
-def touching_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def touching_units(units: DataFrame) -> DataFrame:
     """a, b: units sharing at least one undirected edge with exactly equal endpoints.
 
     Each shared edge links its units to the edge's smallest unit id (a star, not all
     pairs), which keeps connectivity while staying linear in the number of edges.
     """
-    edges = undirected_edges(staged.units(spark, data_dir)).distinct()
+    edges = undirected_edges(units).distinct()
     key = ["x1", "y1", "x2", "y2"]
     first = edges.groupBy(*key).agg(F.min("unit_id").alias("first"))
     return (
@@ -127,19 +127,24 @@ def touching_units(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def critical_risk_clusters(spark: SparkSession, data_dir: str, min_rank: int = 2) -> DataFrame:
-    """High and Critical units grouped into regions of units sharing a boundary edge."""
-    risky = electre_tri_b_classes(spark, data_dir).where(F.col("class_rank") >= min_rank).select(
-        F.col("unit_id").alias("node"))
-    pairs = touching_units(spark, data_dir)
-    pairs = (pairs.join(risky.withColumnRenamed("node", "a"), "a")
-             .join(risky.withColumnRenamed("node", "b"), "b"))
-    comps = connected_components(risky, pairs)
+def risk_clusters(units: DataFrame, classes: DataFrame, min_rank: int = 2) -> DataFrame:
+    """unit_id, cluster_id, cluster_units: units of at least ``min_rank``, grouped where they share an edge.
+
+    Other units are left out before edges are compared, so that they cannot stand between two risky ones.
+    """
+    risky = classes.where(F.col("class_rank") >= min_rank).select("unit_id")
+    pairs = touching_units(units.join(risky, "unit_id", "left_semi"))
+    comps = connected_components(risky.withColumnRenamed("unit_id", "node"), pairs)
     size = F.count(F.lit(1)).over(Window.partitionBy("component"))
     return comps.select(F.col("node").alias("unit_id"), F.col("component").alias("cluster_id"),
                         size.alias("cluster_units"))
 
 
+def critical_risk_clusters(spark: SparkSession, data_dir: str, min_rank: int = 2) -> DataFrame:
+    """High and Critical units grouped into regions of units sharing a boundary edge."""
+    return risk_clusters(staged.units(spark, data_dir), electre_tri_b_classes(spark, data_dir), min_rank)
+
+
 _UNDIRECTED_SQL = """
 undirected AS (
   SELECT DISTINCT unit_id,
@@ -169,14 +174,18 @@ comp AS (SELECT src AS unit_id, min(dst) AS cluster_id FROM reach GROUP BY src)
 SELECT unit_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_units FROM comp"""
 
 
-def unit_outer_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edges of all units not shared by two units: the dissolved outer boundary."""
-    edges = undirected_edges(staged.units(spark, data_dir)).distinct()
+def outer_edges(units: DataFrame) -> DataFrame:
+    """x1, y1, x2, y2: undirected edges that occur once over all rings and parts of all units."""
     key = ["x1", "y1", "x2", "y2"]
-    return edges.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 1).select(*key)
+    return undirected_edges(units).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 1).select(*key)
+
+
+def unit_outer_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges of all units not shared by two units or parts: the dissolved outer boundary."""
+    return outer_edges(staged.units(spark, data_dir))
 
 
-UNIT_OUTER_BOUNDARY_SQL = with_ctes(FEATURES, _UNDIRECTED_SQL) + """
+UNIT_OUTER_BOUNDARY_SQL = with_ctes(FEATURES, _UNDIRECTED_SQL.replace("SELECT DISTINCT", "SELECT")) + """
 SELECT x1, y1, x2, y2 FROM undirected GROUP BY ALL HAVING count(*) = 1"""
 
 

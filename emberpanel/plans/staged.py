@@ -15,7 +15,7 @@ from emberpanel.config import TRAIN_END
 from emberpanel.operators.panel import add_features, drop_incomplete, joined_panel, month_spine, monthly_counts
 from emberpanel.operators.spatial import DEFAULT_CELL, points_in_units, tile_index
 from emberpanel.sources.boundaries import feature_errors, parse_features, unit_table
-from emberpanel.sources.climate import climate_rows, latest_responses
+from emberpanel.sources.climate import climate_rows, latest_months
 from emberpanel.sources.detections import clean_detections, confident, in_box
 from emberpanel.sources.stages import require_rows, stage
 from emberpanel.sources.tables import read_table, table_path
@@ -31,25 +31,24 @@ def units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit table stage; fails when no feature was landed, reports features without a code."""
     def build() -> DataFrame:
         boundaries = require_rows(read_table(spark, data_dir, "boundaries"), "boundary features")
-        errors = feature_errors(parse_features(boundaries))
-        bad = errors.count()
+        bad = boundary_errors(spark, data_dir).count()
         if bad:
-            log.warning("%d boundary features have no code property: %s", bad,
-                        [r["feature_id"] for r in errors.limit(20).collect()])
+            log.warning("%d boundary features have no code property; boundary_errors lists them", bad)
         return unit_table(boundaries, read_table(spark, data_dir, "states"))
     return stage(spark, "units", build, _inputs(data_dir, "boundaries", "states"))
 
 
 def boundary_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features that name no unit code (reported, not joined)."""
-    return feature_errors(parse_features(read_table(spark, data_dir, "boundaries")))
+    """Every feature that names no unit code: a stage beside the unit table, which leaves them out."""
+    return stage(spark, "boundary_errors", lambda: feature_errors(parse_features(read_table(spark, data_dir, "boundaries"))),
+                 _inputs(data_dir, "boundaries"))
 
 
 def climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Climate panel stage: one row per unit and month, latest landing, names from units."""
     def build() -> DataFrame:
         responses = require_rows(read_table(spark, data_dir, "climate_responses"), "climate responses")
-        rows = climate_rows(latest_responses(responses))
+        rows = climate_rows(latest_months(responses))
         names = units(spark, data_dir).select("unit_id", "name")
         return rows.join(names, "unit_id", "left")
     staged = stage(spark, "climate_panel", build, _inputs(data_dir, "climate_responses", "boundaries", "states"))

@@ -13,44 +13,35 @@ from emberpanel.functions.keys import padded_code
 MISSING_SENTINEL = -999.0
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """One response per unit: the latest landing wins, ties by the highest response id.
-
-    ``max_by`` combines map-side, so a unit landed many times costs one buffer per
-    task before the shuffle.
-    """
-    order = F.struct("landed_at", "response_id")
-    return (
-        responses.withColumn("unit_id", padded_code(F.col("unit_code")))
-        .groupBy("unit_id")
-        .agg(F.max_by(F.col("parameter"), order).alias("parameter"))
-    )
-
-
 def month_keys(parameter: str = "parameter") -> str:
-    """SQL: the distinct ``YYYYMM`` keys over all variables, months 1-12 only."""
+    """SQL: the distinct ``YYYYMM`` keys over all variables that have a map, months 1-12 only."""
     return (
-        f"filter(array_distinct(flatten(transform(map_values({parameter}), m -> map_keys(m)))), "
+        f"filter(array_distinct(flatten(transform(filter(map_values({parameter}), m -> m IS NOT NULL), "
+        f"m -> map_keys(m)))), "
         f"k -> length(k) = 6 AND try_cast(substr(k, 1, 4) AS INT) IS NOT NULL "
         f"AND try_cast(substr(k, 5, 2) AS INT) BETWEEN 1 AND 12)"
     )
 
 
-def climate_rows(latest: DataFrame, variables: Sequence[str] = CLIMATE_VARIABLES) -> DataFrame:
-    """Flatten each response to one row per month with one column per variable.
+def latest_months(responses: DataFrame, variables: Sequence[str] = CLIMATE_VARIABLES) -> DataFrame:
+    """unit_id, k (``YYYYMM``), values (a struct of the variables as landed) for every month in any response.
 
-    A narrow transformation (no pivot, no shuffle): the month keys are exploded once and
-    every variable is looked up by key. The sentinel -999.0 and absent values become NULL.
+    Of several responses with one month the latest landing wins, ties by the highest response id. Months
+    held by an earlier response only are kept. ``max_by`` combines map-side, so a unit landed many times
+    costs one row per month and task before the shuffle.
     """
-    exploded = latest.select("unit_id", "parameter", F.explode(F.expr(month_keys())).alias("k"))
-    values = [
-        F.nullif(
-            F.try_element_at(F.try_element_at(F.col("parameter"), F.lit(v)), F.col("k")),
-            F.lit(MISSING_SENTINEL),
-        ).alias(v)
-        for v in variables
-    ]
-    month = F.make_date(
-        F.substring("k", 1, 4).cast("int"), F.substring("k", 5, 2).cast("int"), F.lit(1)
+    values = F.struct(*[
+        F.try_element_at(F.try_element_at(F.col("parameter"), F.lit(v)), F.col("k")).alias(v) for v in variables])
+    return (
+        responses.select(padded_code(F.col("unit_code")).alias("unit_id"), "landed_at", "response_id", "parameter",
+                         F.explode(F.expr(month_keys())).alias("k"))
+        .select("unit_id", "k", F.struct("landed_at", "response_id").alias("landing"), values.alias("values"))
+        .groupBy("unit_id", "k").agg(F.max_by("values", "landing").alias("values"))
     )
-    return exploded.select(month.alias("data"), *values, "unit_id")
+
+
+def climate_rows(months: DataFrame, variables: Sequence[str] = CLIMATE_VARIABLES) -> DataFrame:
+    """One row per unit and month with one column per variable; the sentinel -999.0 becomes NULL."""
+    month = F.make_date(F.substring("k", 1, 4).cast("int"), F.substring("k", 5, 2).cast("int"), F.lit(1))
+    values = [F.nullif(F.col("values")[v], F.lit(MISSING_SENTINEL)).alias(v) for v in variables]
+    return months.select(month.alias("data"), *values, "unit_id")

@@ -72,15 +72,14 @@ def landed_codes(responses: DataFrame) -> DataFrame:
 
 def coverage(unit_ids: DataFrame, responses: DataFrame) -> DataFrame:
     """Per unit: landed, responses, and landed_units, total_units, pct over all units."""
-    from pyspark.sql import Window
-    everything = Window.partitionBy()
     per_unit = unit_ids.join(landed_codes(responses), "unit_id", "left").select(
         "unit_id", F.col("responses").isNotNull().alias("landed"),
         F.coalesce(F.col("responses"), F.lit(0)).cast("long").alias("responses"))
-    landed_units = F.count_if(F.col("landed")).over(everything)
-    total = F.count(F.lit(1)).over(everything)
-    return per_unit.select("unit_id", "landed", "responses", landed_units.alias("landed_units"),
-                           total.alias("total_units"), (100.0 * landed_units / total).alias("pct"))
+    totals = per_unit.agg(F.count_if("landed").alias("landed_units"), F.count(F.lit(1)).alias("total_units"))
+    pct = 100.0 * F.col("landed_units") / F.col("total_units")
+    one = F.lit(1).alias("_k")
+    return per_unit.select("*", one).join(F.broadcast(totals.select("*", one)), "_k").select(
+        "unit_id", "landed", "responses", "landed_units", "total_units", pct.alias("pct"))
 
 
 def pending_units(units: DataFrame, responses: DataFrame) -> DataFrame:

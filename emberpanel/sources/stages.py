@@ -40,6 +40,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def input_state(spark: SparkSession, inputs: Sequence[str]) -> list[str]:
+    """Each input path with the name, length and modification time of every file below it.
+
+    A table that gains, loses or changes a file so gets another state. Paths that do not exist, and inputs
+    that are no paths, stand for themselves.
+    """
+    jvm = spark.sparkContext._jvm
+    state = []
+    for path in inputs:
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        state.append(path)
+        if fs.exists(root):
+            files = fs.listFiles(root, True)
+            found = []
+            while files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+            state += sorted(found)
+    return state
+
+
 def complete_attempt(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
     """The newest attempt folder under ``path`` holding ``marker``, or None."""
     jvm = spark.sparkContext._jvm
@@ -63,8 +85,8 @@ def new_attempt(path: str) -> str:
 
 def stage_path(spark: SparkSession, name: str, inputs: Sequence[str], params: dict | None = None,
                stage_dir: str | None = None) -> str:
-    """Location of a stage built from ``inputs`` with ``params`` by this library version."""
-    key = "|".join([code_version(), *inputs, repr(sorted((params or {}).items()))])
+    """Location of a stage built from the present ``inputs`` with ``params`` by this library version."""
+    key = "|".join([code_version(), *input_state(spark, inputs), repr(sorted((params or {}).items()))])
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{stage_root(spark, stage_dir)}/{name}/{digest}"
 

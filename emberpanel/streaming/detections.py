@@ -8,16 +8,17 @@ Each micro-batch:
 
 1. keeps confident rows inside the collection box and folds repeats within the batch
    to their earliest landing (the same rule as the batch cleaner);
-2. drops observations the cleaned table already holds: a null-safe anti-join on the
-   observation columns, reading only the month partitions the batch touches;
-3. attaches the unit that strictly contains each new row (NULL for none) and appends the
-   rows to the cleaned table, partitioned by month;
+2. drops observations the stored table already holds with the same or an earlier landing: a
+   null-safe anti-join on the observation columns, reading only the months the batch touches;
+3. attaches the unit that strictly contains each row left (NULL for none) and appends the
+   rows to the stored table, partitioned by month. An earlier landing that arrives in a later
+   file is stored beside the later one, and readers take the earliest of each observation;
 4. recounts the touched months from the cleaned table and overwrites only those month
    partitions of the count table, so each (unit, month) key is updated in place;
 5. when thresholds are given, appends an alert for each touched (unit, month) whose count
    now exceeds its threshold and that has no alert yet.
 
-The cleaned table is the deduplication state: it is exact, it lives in shared storage,
+The stored table is the deduplication state: it is exact, it lives in shared storage,
 and it is read one month partition at a time, so no per-observation state accumulates in
 the streaming state store. Every step derives its output from the tables, not from what
 the batch did before, so a batch replayed after a stop writes nothing twice: its rows
@@ -37,12 +38,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberpanel.config import OBSERVATION_COLUMNS
 from emberpanel.operators.sizing import broadcast_if_small
-from emberpanel.operators.spatial import DEFAULT_CELL, points_in_units
+from emberpanel.operators.spatial import DEFAULT_CELL, units_of_points
 from emberpanel.sources.detections import clean_detections, month_start
 from emberpanel.sources.stages import path_exists
 
 log = logging.getLogger(__name__)
 
+# Every read names its schema: a folder may hold no file yet, after a batch without rows or a stopped write.
+CLEAN_SCHEMA = (
+    "latitude DOUBLE, longitude DOUBLE, bright_ti4 DOUBLE, scan DOUBLE, track DOUBLE, acq_date DATE, "
+    "acq_time STRING, satellite STRING, instrument STRING, confidence STRING, version STRING, "
+    "bright_ti5 DOUBLE, frp DOUBLE, daynight STRING, window_id BIGINT, landed_at TIMESTAMP_NTZ, unit_id STRING, month DATE"
+)
+COUNT_SCHEMA = "unit_id STRING, focos BIGINT, month DATE"
+ALERT_SCHEMA = "unit_id STRING, month DATE, focos_at_alert BIGINT, threshold_mun DOUBLE, batch_id BIGINT"
+
 # Schema of a landed detection file: the source's columns plus the two landing columns.
 DETECTION_SCHEMA = (
     "latitude DOUBLE, longitude DOUBLE, bright_ti4 DOUBLE, scan DOUBLE, track DOUBLE, acq_date DATE, "
@@ -74,8 +84,17 @@ class StreamTables:
         return f"{self.root}/_checkpoint"
 
 
-def _table(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Table at ``path``, empty when nothing was written there yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _earliest(stored: DataFrame) -> DataFrame:
+    """Stored rows folded to the earliest landing of each observation."""
+    first = F.min(F.struct("landed_at", "window_id")).alias("first")
+    return stored.groupBy(*OBSERVATION_COLUMNS, "unit_id", "month").agg(first).select(
+        *OBSERVATION_COLUMNS, F.col("first.window_id").alias("window_id"), F.col("first.landed_at").alias("landed_at"),
+        "unit_id", "month")
 
 
 def _same_observation(left: DataFrame, right: DataFrame) -> list:
@@ -109,41 +128,34 @@ class DetectionBatch:
             fresh.unpersist()
 
     def _append_new(self, spark: SparkSession, fresh: DataFrame, months: list) -> None:
-        existing = _table(spark, self.tables.clean)
-        new = fresh
-        if existing is not None:
-            seen = existing.where(F.col("month").isin(months)).select("month", *OBSERVATION_COLUMNS)
-            new = fresh.join(seen, _same_observation(fresh, seen) + [fresh["month"] == seen["month"]], "left_anti")
-        new = new.cache()
+        stored = _table(spark, self.tables.clean, CLEAN_SCHEMA).where(F.col("month").isin(months))
+        seen = stored.select("month", *OBSERVATION_COLUMNS, F.struct("landed_at", "window_id").alias("landing"))
+        # Months are never NULL here and spread the rows; the other columns compare null-safe.
+        known = _same_observation(fresh, seen) + [fresh["month"] == seen["month"],
+                                                  seen["landing"] <= F.struct(fresh["landed_at"], fresh["window_id"])]
+        new = fresh.join(seen, known, "left_anti").cache()
         try:
-            # Renamed copies of the key columns keep the two sides of the join apart.
-            keys = [F.col(c).alias(f"_{c}") for c in OBSERVATION_COLUMNS]
-            inside = points_in_units(new.select(*OBSERVATION_COLUMNS), self.tiles, self.cell).select(
-                *keys, "unit_id")
-            match = [new[c].eqNullSafe(inside[f"_{c}"]) for c in OBSERVATION_COLUMNS]
-            located = new.join(inside, match, "left").select(
-                *[new[c] for c in OBSERVATION_COLUMNS], new["window_id"], new["landed_at"], inside["unit_id"],
-                new["month"])
-            located.write.mode("append").partitionBy("month").parquet(self.tables.clean)
+            located = units_of_points(new, self.tiles, self.cell)
+            located.select(*OBSERVATION_COLUMNS, "window_id", "landed_at", "unit_id", "month").write.mode(
+                "append").partitionBy("month").parquet(self.tables.clean)
         finally:
             new.unpersist()
 
     def _recount(self, spark: SparkSession, months: list) -> DataFrame:
-        touched = spark.read.parquet(self.tables.clean).where(F.col("month").isin(months))
-        counts = (touched.where(F.col("unit_id").isNotNull())
+        touched = _table(spark, self.tables.clean, CLEAN_SCHEMA).where(F.col("month").isin(months))
+        counts = (_earliest(touched.where(F.col("unit_id").isNotNull()))
                   .groupBy("unit_id", "month").agg(F.count(F.lit(1)).alias("focos")))
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(self.tables.counts))
-        return spark.read.parquet(self.tables.counts).where(F.col("month").isin(months))
+        return _table(spark, self.tables.counts, COUNT_SCHEMA).where(F.col("month").isin(months))
 
     def _alert(self, spark: SparkSession, counts: DataFrame, batch_id: int) -> None:
         limits = broadcast_if_small(self.thresholds.select("unit_id", "threshold_mun"))
         over = (counts.join(limits, "unit_id", "left")
                 .withColumn("threshold_mun", F.coalesce(F.col("threshold_mun"), F.lit(1.0)))
                 .where(F.col("focos") > F.col("threshold_mun")))
-        raised = _table(spark, self.tables.alerts)
-        if raised is not None:
-            over = over.join(raised.select("unit_id", "month"), ["unit_id", "month"], "left_anti")
+        raised = _table(spark, self.tables.alerts, ALERT_SCHEMA).select("unit_id", "month")
+        over = over.join(raised, ["unit_id", "month"], "left_anti")
         (over.select("unit_id", "month", F.col("focos").alias("focos_at_alert"), "threshold_mun",
                      F.lit(batch_id).cast("long").alias("batch_id"))
          .write.mode("append").parquet(self.tables.alerts))
@@ -152,16 +164,20 @@ class DetectionBatch:
 def start_detection_stream(spark: SparkSession, landing_dir: str, tables: StreamTables, tiles: DataFrame,
                            cell: float = DEFAULT_CELL, thresholds: DataFrame | None = None,
                            max_files_per_trigger: int | None = None, available_now: bool = True,
-                           interval: str = "1 minute", schema: str = DETECTION_SCHEMA) -> StreamingQuery:
+                           interval: str = "1 minute", schema: str = DETECTION_SCHEMA,
+                           file_name: str | None = None) -> StreamingQuery:
     """Start the stream from ``landing_dir`` into ``tables``.
 
     ``tiles`` is the unit tile index (see :func:`emberpanel.operators.spatial.tile_index`);
     ``thresholds`` (unit_id, threshold_mun) turns on alerts. With ``available_now`` the
     query processes every file not yet read and stops; otherwise it polls every ``interval``.
+    ``file_name`` (a glob) leaves out other files of the folder.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_name:
+        reader = reader.option("pathGlobFilter", file_name)
     writer = (reader.parquet(landing_dir).writeStream
               .foreachBatch(DetectionBatch(tables, tiles, cell, thresholds))
               .option("checkpointLocation", tables.checkpoint))
@@ -178,18 +194,18 @@ def catch_up(spark: SparkSession, landing_dir: str, tables: StreamTables, tiles:
 
 
 def clean_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    """The cleaned detections the stream has written so far."""
-    return spark.read.parquet(tables.clean)
+    """The cleaned detections so far, each with its earliest landing."""
+    return _earliest(_table(spark, tables.clean, CLEAN_SCHEMA))
 
 
 def count_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """unit_id, data, focos: the monthly counts the stream keeps."""
-    return spark.read.parquet(tables.counts).select("unit_id", F.col("month").alias("data"), "focos")
+    return _table(spark, tables.counts, COUNT_SCHEMA).select("unit_id", F.col("month").alias("data"), "focos")
 
 
 def alert_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """unit_id, data, focos (current count), threshold_mun: every alert raised so far."""
-    alerts = spark.read.parquet(tables.alerts)
-    counts = spark.read.parquet(tables.counts)
+    alerts = _table(spark, tables.alerts, ALERT_SCHEMA)
+    counts = _table(spark, tables.counts, COUNT_SCHEMA)
     return alerts.join(counts, ["unit_id", "month"]).select(
         "unit_id", F.col("month").alias("data"), "focos", "threshold_mun")
