@@ -18,6 +18,7 @@ CASES = [
     (col.duplicate_detections_report, col.DUPLICATE_DETECTIONS_REPORT_SQL),
     (col.late_detections_report, col.LATE_DETECTIONS_REPORT_SQL),
     (col.window_coverage_gaps, col.WINDOW_COVERAGE_GAPS_SQL),
+    (col.window_retry_plan, col.WINDOW_RETRY_PLAN_SQL),
     (col.climate_missing_report, col.CLIMATE_MISSING_REPORT_SQL),
     (col.unit_code_reconciliation, col.UNIT_CODE_RECONCILIATION_SQL),
 ]
