@@ -9,7 +9,7 @@ from emberpanel.operators import electre
 from emberpanel.operators.graph import connected_components
 from emberpanel.operators.spatial import undirected_edges
 from emberpanel.plans import staged
-from emberpanel.plans.duckdb_sql import CLEAN, CLIMATE, FEATURES, LOCATED, PANEL_PREFIX, with_ctes
+from emberpanel.plans.duckdb_sql import CLEAN, FEATURES, LOCATED, PANEL_PREFIX, with_ctes
 from emberpanel.plans.evaluation import standin_scores
 
 _PROBS_SQL = PANEL_PREFIX + """,

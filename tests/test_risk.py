@@ -1,7 +1,6 @@
 """Risk-sorting jobs against their DuckDB reference SQL, plus rule properties."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from emberpanel.operators import electre
 from emberpanel.operators.graph import connected_components
