@@ -1,137 +1,305 @@
-"""Extremely randomised trees grown level by level as DataFrame jobs.
-
-Spark ML has no extra-trees learner, so the forest is grown breadth-first:
-
-* every training row is repeated once per tree (no bootstrap) and starts at node 1;
-* per level, one aggregate gives each open node its size, weighted class totals and
-  the minimum and maximum of every feature;
-* each node draws a square-root-sized subset of its non-constant features and one
-  uniform cut per feature between the node's minimum and maximum (seeded hashes of
-  tree, node and feature, so a refit is identical);
-* one more aggregate counts each candidate's left side; the candidate with the best
-  weighted Gini decrease whose sides both keep ``min_leaf`` rows splits the node;
-* rows move to child 2n or 2n+1; nodes that cannot split become leaves whose value is
-  the weighted class-1 fraction.
-
-Rows to score ride along without contributing to the statistics, so one pass yields
-their scores (mean leaf value over trees). Each level's rows and nodes are written as
-work tables under the shared checkpoint folder and read back, so every level starts
-from a fresh, one-level lineage.
+"""Extremely randomised trees, which Spark ML has no learner for.
+
+Every tree sees all training rows. A node draws a few random features among those that vary in it and
+one random cut for each, and takes the cut that lowers the weighted Gini impurity most.
+
+Large nodes are split level by level: tasks summarise their rows per node, and only the summaries are
+put together. A node of at most ``node_rows`` rows goes to one task, which grows all that lies below it.
+Draws depend on seed, tree, node and feature alone, and rows are counted in whole numbers, so neither
+that bound nor the cluster's size changes the model.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-import time
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from emberpanel.sources.stages import WorkTables
 
-_SCALE = float(2 ** 52)
+# Rows of a node that one task takes over.
+NODE_ROWS = 100_000
+# Rows times trees under way to such tasks at once; further trees wait for the next turn.
+ROWS_UNDER_WAY = 20_000_000
+# Nodes sent to the executors at once for scoring.
+NODES_AT_ONCE = 4_000_000
 
-log = logging.getLogger(__name__)
+NODES = "tree int, node long, feature int, cut double, gain double, value double"
 
 
-def _uniform(*parts: Column) -> Column:
-    """Deterministic uniform number in [0, 1) from a hash of ``parts``."""
-    return (F.abs(F.xxhash64(*parts)) % F.lit(2 ** 52)).cast("double") / F.lit(_SCALE)
+def _uniform(seed: int, tree: np.ndarray, node: np.ndarray, count: int) -> np.ndarray:
+    """``count`` numbers in [0, 1) for each node, always the same ones."""
+    place = (tree.astype(np.uint64) << np.uint64(32)) + node.astype(np.uint64)
+    x = place[:, None] * np.uint64(0x9E3779B97F4A7C15) + np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 8)
+    for _ in range(2):
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((x ^ (x >> np.uint64(32))) >> np.uint64(11)) / float(1 << 53)
 
 
-def _gini_mass(w: Column, wy: Column) -> Column:
-    """Weighted Gini impurity times weight: W * (1 - p1^2 - p0^2)."""
-    p1 = wy / w
-    return F.when(w > 0, w * (F.lit(1.0) - p1 * p1 - (F.lit(1.0) - p1) * (F.lit(1.0) - p1))).otherwise(F.lit(0.0))
+def _impurity(classes: np.ndarray, weights: tuple[float, float]) -> np.ndarray:
+    """Weighted Gini impurity times weight for counts of both classes in the last axis."""
+    zero, one = classes[..., 0] * weights[0], classes[..., 1] * weights[1]
+    return 2 * zero * one / np.maximum(zero + one, 1e-300)
 
 
-def grow_forest(rows: DataFrame, n_features: int, trees: int = 300, max_depth: int = 25, min_leaf: int = 3,
-                max_features: int | None = None, seed: int = 42):
-    """Fit on rows with ``fit`` true and score every row.
+@dataclass(frozen=True)
+class Growth:
+    """How trees grow; ``weights`` are those of class 0 and 1."""
 
-    ``rows``: rid (unique long), x (ARRAY<DOUBLE> of ``n_features``), y (0/1), w (weight), fit (boolean).
-    Returns (scores: rid, score; nodes: tree, node, feature, cut, gain, value; work tables). The
-    two results read the work tables, so call ``work.close()`` once they are written.
-    """
-    spark = rows.sparkSession
-    work = WorkTables(spark, "extra-trees")
-    k = max_features or max(1, int(math.sqrt(n_features)))
-    active = (
-        rows.select("rid", "x", F.col("y").cast("double").alias("y"), F.col("w").cast("double").alias("w"), "fit")
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-        .withColumn("node", F.lit(1).cast("long"))
-        .repartition(spark.sparkContext.defaultParallelism * 2)
+    weights: tuple[float, float]
+    picks: int
+    max_depth: int = 25
+    min_leaf: int = 3
+    seed: int = 42
+
+    def split(self, tree: np.ndarray, node: np.ndarray, classes: np.ndarray, low: np.ndarray, high: np.ndarray,
+              count_left: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[pd.DataFrame, np.ndarray]:
+        """Decide about nodes from their class counts and feature ranges: rows of ``NODES`` and the left sides' counts.
+
+        ``count_left`` gives both classes' rows left of each tried cut (nodes, picks, 2). A leaf has no feature.
+        """
+        n_features = low.shape[1]
+        chance = _uniform(self.seed, tree, node, 2 * n_features)
+        order = np.where(high > low, chance[:, :n_features], 2.0)
+        feature = np.argsort(order, axis=1, kind="stable")[:, : self.picks]
+        take = lambda values: np.take_along_axis(values, feature, axis=1)
+        cut = take(low) + take(chance[:, n_features:]) * (take(high) - take(low))
+        divisible = (
+            (node < 1 << self.max_depth) & (classes.sum(axis=1) >= 2 * self.min_leaf) & (classes > 0).all(axis=1))
+        feature = np.where(divisible[:, None] & (take(order) < 2.0), feature, -1)
+
+        left = count_left(feature, cut)
+        right = classes[:, None] - left
+        whole = _impurity(classes, self.weights)[:, None]
+        gain = whole - _impurity(left, self.weights) - _impurity(right, self.weights)
+        allowed = (feature >= 0) & (left.sum(axis=2) >= self.min_leaf) & (right.sum(axis=2) >= self.min_leaf)
+        gain = np.where(allowed, gain, -np.inf)
+        every, best = np.arange(len(node)), gain.argmax(axis=1)
+        found = allowed[every, best]
+        weight = classes * np.array(self.weights)
+        return pd.DataFrame({
+            "tree": tree.astype(np.int32), "node": node, "feature": np.where(found, feature[every, best], -1).astype(np.int32),
+            "cut": np.where(found, cut[every, best], 0.0), "gain": np.where(found, gain[every, best], 0.0),
+            "value": weight[:, 1] / np.maximum(weight.sum(axis=1), 1e-300)}), left[every, best]
+
+
+def summary(x: np.ndarray, y: np.ndarray, group: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of both classes, smallest and largest value of every feature, for groups 0 to ``groups`` - 1, none empty."""
+    order = np.argsort(group, kind="stable")
+    starts = np.searchsorted(group[order], np.arange(groups))
+    ordered = x[order]
+    classes = np.bincount(group * 2 + y, minlength=2 * groups).reshape(-1, 2)
+    return classes, np.minimum.reduceat(ordered, starts, axis=0), np.maximum.reduceat(ordered, starts, axis=0)
+
+
+def left_counts(x: np.ndarray, y: np.ndarray, group: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """Rows of both classes that each of a group's cuts sends left."""
+    counts = np.zeros((*feature.shape, 2), np.int64)
+    rows = np.arange(len(y))
+    for k in range(feature.shape[1]):
+        chosen = feature[group, k]
+        left = (chosen >= 0) & (x[rows, chosen] <= cut[group, k])
+        counts[:, k] = np.bincount(group[left] * 2 + y[left], minlength=2 * len(feature)).reshape(-1, 2)
+    return counts
+
+
+def grow_below(x: np.ndarray, y: np.ndarray, tree: int, node: int, growth: Growth) -> pd.DataFrame:
+    """The node and all nodes below it, from the rows it holds."""
+    at, found = np.full(len(y), node, np.int64), []
+    while len(y):
+        ids, group = np.unique(at, return_inverse=True)
+        table, _ = growth.split(np.full(len(ids), tree), ids, *summary(x, y, group, len(ids)),
+                                lambda feature, cut: left_counts(x, y, group, feature, cut))
+        found.append(table)
+        feature = table["feature"].to_numpy()[group]
+        at = 2 * at + (x[np.arange(len(y)), feature] > table["cut"].to_numpy()[group])
+        x, y, at = x[feature >= 0], y[feature >= 0], at[feature >= 0]
+    return pd.concat(found)
+
+
+class Forest:
+    """A table of nodes, in order of tree and node, that rows can be sent down."""
+
+    def __init__(self, nodes: pd.DataFrame):
+        tree, node = nodes["tree"].to_numpy(np.int64) << 32, nodes["node"].to_numpy(np.int64)
+        self.feature, self.cut, self.value = (nodes[c].to_numpy() for c in ("feature", "cut", "value"))
+        self.left, self.right = (np.searchsorted(tree + node, tree + 2 * node + side) for side in (0, 1))
+        self.roots = np.flatnonzero(node == 1)
+
+    def ends(self, x: np.ndarray) -> np.ndarray:
+        """Place in the table of the node where each row ends, per tree (trees, rows)."""
+        at = np.repeat(self.roots, len(x))
+        row = np.tile(np.arange(len(x)), len(self.roots))
+        moving = np.flatnonzero(self.feature[at] >= 0)
+        while len(moving):
+            node = at[moving]
+            above = x[row[moving], self.feature[node]] > self.cut[node]
+            at[moving] = np.where(above, self.right[node], self.left[node])
+            moving = moving[self.feature[at[moving]] >= 0]
+        return at.reshape(len(self.roots), len(x))
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _in_nodes(batch: pa.RecordBatch, forest: Forest, wanted: np.ndarray):
+    """x, y and place of every pair of row and tree that ends in a wanted node, and these places."""
+    x, y = _matrix(batch.column("x")), batch.column("y").to_numpy(zero_copy_only=False).astype(np.int64)
+    at = forest.ends(x).ravel()
+    row = np.tile(np.arange(len(y)), len(forest.roots))[wanted[at]]
+    places, group = np.unique(at[wanted[at]], return_inverse=True)
+    return x[row], y[row], places, group
+
+
+def _split_large(rows: DataFrame, nodes: pd.DataFrame, large: np.ndarray, growth: Growth) -> tuple[pd.DataFrame, np.ndarray]:
+    """Decide about the ``large`` nodes of a growing forest, with their rows where they lie."""
+    context = rows.sparkSession.sparkContext
+    forest = context.broadcast((Forest(nodes), large))
+    n_features = len(rows.first()["x"])
+
+    def ranges(batches):
+        for batch in batches:
+            x, y, places, group = _in_nodes(batch, *forest.value)
+            if len(places):
+                classes, low, high = summary(x, y, group, len(places))
+                yield pa.record_batch([pa.array(places), pa.array(classes[:, 0]), pa.array(classes[:, 1]),
+                                       pa.array(list(low)), pa.array(list(high))], ["place", "zero", "one", "low", "high"])
+
+    every = range(n_features)
+    found = (
+        rows.mapInArrow(ranges, "place long, zero long, one long, low array<double>, high array<double>")
+        .groupBy("place").agg(F.sum("zero").alias("zero"), F.sum("one").alias("one"),
+                              F.array(*[F.min(F.col("low")[i]) for i in every]).alias("low"),
+                              F.array(*[F.max(F.col("high")[i]) for i in every]).alias("high"))
+        .toPandas().sort_values("place")
     )
-    active = work.save(active, "active-0")
-    leaf_parts: list[DataFrame] = []
-    node_parts: list[DataFrame] = []
-    for depth in range(max_depth + 1):
-        started = time.perf_counter()
-        stats = active.where("fit").groupBy("tree", "node").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("w").alias("W"), F.sum(F.col("w") * F.col("y")).alias("WY"),
-            F.array(*[F.min(F.col("x")[i]) for i in range(n_features)]).alias("lo"),
-            F.array(*[F.max(F.col("x")[i]) for i in range(n_features)]).alias("hi"),
-        )
-        splittable = (
-            (F.lit(depth) < F.lit(max_depth)) & (F.col("n") >= 2 * min_leaf)
-            & (F.col("WY") > 0) & (F.col("WY") < F.col("W"))
-        )
-        draw = F.expr(
-            f"slice(array_sort(filter(transform(sequence(0, {n_features - 1}), i -> named_struct("
-            f"'k', xxhash64({seed}, tree, node, i, 'feature'), 'f', i, "
-            f"'cut', lo[i] + (abs(xxhash64({seed}, tree, node, i, 'cut')) % {2 ** 52}) / {_SCALE} * (hi[i] - lo[i]), "
-            f"'ok', hi[i] > lo[i])), c -> c.ok)), 1, {k})"
-        )
-        cands = stats.withColumn("cands", F.when(splittable, draw)).cache()
-        evaluated = (
-            active.where("fit").join(cands.where(F.size("cands") > 0).select("tree", "node", "cands"), ["tree", "node"])
-            .select("tree", "node", "w", "y", F.explode("cands").alias("c"), "x")
-            .withColumn("left", F.col("x")[F.col("c.f")] <= F.col("c.cut"))
-            .groupBy("tree", "node", F.col("c.f").alias("f"), F.col("c.cut").alias("cut"))
-            .agg(F.count_if("left").alias("nl"), F.sum(F.when(F.col("left"), F.col("w")).otherwise(0.0)).alias("wl"),
-                 F.sum(F.when(F.col("left"), F.col("w") * F.col("y")).otherwise(0.0)).alias("wyl"))
-            .join(cands.select("tree", "node", "n", "W", "WY"), ["tree", "node"])
-        )
-        gain = (_gini_mass(F.col("W"), F.col("WY")) - _gini_mass(F.col("wl"), F.col("wyl"))
-                - _gini_mass(F.col("W") - F.col("wl"), F.col("WY") - F.col("wyl")))
-        valid = (F.col("nl") >= min_leaf) & (F.col("n") - F.col("nl") >= min_leaf)
-        best = (
-            evaluated.where(valid).withColumn("gain", gain)
-            .groupBy("tree", "node")
-            .agg(F.max_by(F.struct("f", "cut", "gain"), F.struct("gain", -F.col("f"))).alias("b"))
-            .select("tree", "node", F.col("b.f").alias("feature"), F.col("b.cut").alias("cut"),
-                    F.col("b.gain").alias("gain"))
-        )
-        decided = (
-            cands.select("tree", "node", (F.col("WY") / F.col("W")).alias("value"))
-            .join(best, ["tree", "node"], "left")
-        )
-        decided = work.save(decided, f"nodes-{depth}")
-        node_parts.append(decided.select("tree", "node", "feature", "cut", "gain",
-                                         F.when(F.col("feature").isNull(), F.col("value")).alias("value")))
-        moved = active.join(F.broadcast(decided) if depth < 12 else decided, ["tree", "node"])
-        leaf_parts.append(work.save(
-            moved.where(F.col("feature").isNull()).groupBy("rid")
-            .agg(F.sum("value").alias("s"), F.count(F.lit(1)).alias("c")), f"leaves-{depth}"))
-        child = F.col("node") * 2 + (F.col("x")[F.col("feature")] > F.col("cut")).cast("long")
-        next_active = work.save(moved.where(F.col("feature").isNotNull())
-                                .select("rid", "x", "y", "w", "fit", "tree", child.alias("node")),
-                                f"active-{depth + 1}")
-        work.drop(f"active-{depth}")
-        active = next_active
-        cands.unpersist()
-        log.info("extra trees level %d took %.1fs", depth, time.perf_counter() - started)
-        if active.isEmpty():
-            break
-    leaves = leaf_parts[0]
-    for part in leaf_parts[1:]:
-        leaves = leaves.unionByName(part)
-    scores = leaves.groupBy("rid").agg((F.sum("s") / F.sum("c")).alias("score"))
-    nodes = node_parts[0]
-    for part in node_parts[1:]:
+
+    def count_left(feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+        tried = context.broadcast((found["place"].to_numpy(), feature, cut))
+
+        def counts(batches):
+            own, feature, cut = tried.value
+            for batch in batches:
+                x, y, places, group = _in_nodes(batch, *forest.value)
+                if len(places):
+                    asked = np.searchsorted(own, places)
+                    left = left_counts(x, y, group, feature[asked], cut[asked])
+                    pick = np.tile(np.arange(left.shape[1]), len(places))
+                    yield pa.record_batch(
+                        [pa.array(np.repeat(asked, left.shape[1])), pa.array(pick), pa.array(left[:, :, 0].ravel()),
+                         pa.array(left[:, :, 1].ravel())], ["asked", "pick", "zero", "one"])
+
+        sums = (rows.mapInArrow(counts, "asked long, pick long, zero long, one long")
+                .groupBy("asked", "pick").agg(F.sum("zero").alias("zero"), F.sum("one").alias("one")).toPandas())
+        left = np.zeros((*feature.shape, 2), np.int64)
+        left[sums["asked"], sums["pick"]] = sums[["zero", "one"]]
+        return left
+
+    held = nodes.iloc[found["place"]]
+    return growth.split(held["tree"].to_numpy(), held["node"].to_numpy(), found[["zero", "one"]].to_numpy(),
+                        np.stack(found["low"]), np.stack(found["high"]), count_left)
+
+
+def _grow_trees(rows: DataFrame, size: int, trees: range, growth: Growth, node_rows: int) -> DataFrame:
+    """All nodes of ``trees``, grown on ``size`` rows."""
+    # Nodes without a value are still to be decided.
+    nodes = pd.DataFrame({"tree": np.array(trees, np.int32), "node": np.int64(1), "feature": np.int32(-1), "cut": 0.0,
+                          "gain": 0.0, "value": np.nan, "size": size})
+    while (large := (nodes["value"].isna() & (nodes["size"] > node_rows)).to_numpy()).any():
+        decided, left = _split_large(rows, nodes, large, growth)
+        own = decided.assign(size=nodes.loc[large, "size"].to_numpy())
+        parents = own[own["feature"] >= 0]
+        first = left.sum(axis=1)[own["feature"] >= 0]
+        below = [pd.DataFrame({"tree": parents["tree"], "node": 2 * parents["node"] + side, "feature": np.int32(-1),
+                               "cut": 0.0, "gain": 0.0, "value": np.nan, "size": count})
+                 for side, count in ((0, first), (1, parents["size"] - first))]
+        nodes = pd.concat([nodes[~large], own, *below]).sort_values(["tree", "node"], ignore_index=True)
+
+    open_nodes = nodes["value"].isna().to_numpy()
+    names = nodes[["tree", "node"]].to_numpy()
+    forest = rows.sparkSession.sparkContext.broadcast((Forest(nodes), open_nodes, names))
+
+    def sent(batches):
+        known, wanted, names = forest.value
+        for batch in batches:
+            x, y = _matrix(batch.column("x")), batch.column("y").to_numpy(zero_copy_only=False).astype(np.int8)
+            for ends in known.ends(x):
+                for place in np.unique(ends[wanted[ends]]).tolist():
+                    own = ends == place
+                    yield pa.record_batch(
+                        [pa.array([names[place, 0]], pa.int32()), pa.array([names[place, 1]], pa.int64()),
+                         pa.array([x[own].tobytes()], pa.binary()), pa.array([y[own].tobytes()], pa.binary())],
+                        ["tree", "node", "x", "y"])
+
+    def grown(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        x, y = (b"".join(table.column(c).to_pylist()) for c in ("x", "y"))
+        y = np.frombuffer(y, np.int8).astype(np.int64)
+        found = grow_below(np.frombuffer(x, np.float64).reshape(len(y), -1), y, key[0].as_py(), key[1].as_py(), growth)
+        return pa.Table.from_pandas(found, preserve_index=False)
+
+    below = rows.mapInArrow(sent, "tree int, node long, x binary, y binary").groupBy("tree", "node").applyInArrow(grown, NODES)
+    upper = nodes[~open_nodes].drop(columns="size")
+    return below.unionByName(rows.sparkSession.createDataFrame(upper, NODES)) if len(upper) else below
+
+
+def grow_forest(rows: DataFrame, work: WorkTables, weights: tuple[float, float], trees: int = 300, max_depth: int = 25,
+                min_leaf: int = 3, seed: int = 42, node_rows: int = NODE_ROWS) -> DataFrame:
+    """Node table (tree, node, feature, cut, gain, value) of a forest fitted on ``rows`` (x ARRAY<DOUBLE>, y 0 or 1).
+
+    Node n has children 2n (up to the cut) and 2n + 1; a leaf has feature -1. ``value`` is the weighted share
+    of class 1. Parts of the table are kept in ``work``, which the caller closes once the result is written.
+    """
+    size = rows.count()
+    if not size:
+        raise ValueError("no rows to grow trees on")
+    growth = Growth(weights, max(1, math.isqrt(len(rows.first()["x"]))), max_depth, min_leaf, seed)
+    at_once = max(1, ROWS_UNDER_WAY // size)
+    parts = [work.save(_grow_trees(rows, size, range(k, min(k + at_once, trees)), growth, node_rows), f"trees-{k}")
+             for k in range(0, trees, at_once)]
+    nodes = parts[0]
+    for part in parts[1:]:
         nodes = nodes.unionByName(part)
-    return scores, nodes, work
+    return nodes
+
+
+def forest_scores(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``rows`` (with ``x``) with ``score``, their leaves' mean value over all trees, in place of ``x``."""
+    spark = rows.sparkSession
+    sizes = sorted((r["tree"], r["count"]) for r in nodes.groupBy("tree").count().collect())
+    blocks, held = [[]], 0
+    for tree, count in sizes:
+        if blocks[-1] and held + count > NODES_AT_ONCE:
+            blocks.append([])
+            held = 0
+        blocks[-1].append(tree)
+        held += count
+    work = WorkTables(spark, "forest-scores")
+    rows = rows.withColumn("score", F.lit(0.0))
+    schema = StructType([*rows.drop("score").schema.fields, StructField("score", DoubleType())])
+    for turn, block in enumerate(blocks):
+        table = nodes.where(F.col("tree").between(block[0], block[-1])).select("tree", "node", "feature", "cut", "value")
+        forest = spark.sparkContext.broadcast(Forest(table.toPandas().sort_values(["tree", "node"])))
+
+        def scored(batches, forest=forest):
+            for batch in batches:
+                for k in range(0, batch.num_rows, 2048):
+                    part = batch.slice(k, 2048)
+                    values = forest.value.value[forest.value.ends(_matrix(part.column("x")))].sum(axis=0) / len(sizes)
+                    total = part.column("score").to_numpy(zero_copy_only=False) + values
+                    yield part.drop_columns("score").append_column("score", pa.array(total))
+
+        rows = rows.mapInArrow(scored, schema)
+        if turn < len(blocks) - 1:
+            rows = work.save(rows, f"turn-{turn}")
+    return rows.drop("x")
 
 
 def importances(nodes: DataFrame, n_features: int) -> list[float]:
@@ -139,10 +307,8 @@ def importances(nodes: DataFrame, n_features: int) -> list[float]:
 
     The per-tree table has at most trees x features rows, so it is brought back whole.
     """
-    per_tree = nodes.where(F.col("feature").isNotNull()).groupBy("tree", "feature").agg(F.sum("gain").alias("g"))
+    per_tree = nodes.where("feature >= 0").groupBy("tree", "feature").agg(F.sum("gain").alias("g"))
     share = per_tree.withColumn("share", F.col("g") / F.sum("g").over(Window.partitionBy("tree")))
-    trees = nodes.select("tree").distinct().count()
     totals = {r["feature"]: r["s"] for r in share.groupBy("feature").agg(F.sum("share").alias("s")).collect()}
-    raw = [totals.get(i, 0.0) / max(trees, 1) for i in range(n_features)]
-    total = sum(raw)
-    return [v / total if total else 0.0 for v in raw]
+    whole = sum(totals.values())
+    return [totals.get(i, 0.0) / whole if whole else 0.0 for i in range(n_features)]

@@ -30,14 +30,17 @@ def in_split(name: str) -> Column:
     }[name]
 
 
+def class_weights(train: DataFrame) -> tuple[float, float]:
+    """n / (2 n_class) for class 0 and 1, from one aggregate over the training rows; 0 for a class without rows."""
+    row = train.agg(F.count_if(F.col("y") == 0).alias("neg"), F.count_if(F.col("y") == 1).alias("pos")).first()
+    n = row["neg"] + row["pos"]
+    return tuple(n / (2.0 * count) if count else 0.0 for count in row)
+
+
 def balanced_weight(train: DataFrame) -> Column:
-    """n / (2 n_class) per row, from one aggregate over the training rows."""
-    row = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("y") == 1).alias("pos")).first()
-    n, pos = row["n"], row["pos"]
-    neg = n - pos
-    w_pos = n / (2.0 * pos) if pos else 0.0
-    w_neg = n / (2.0 * neg) if neg else 0.0
-    return F.when(F.col("y") == 1, F.lit(w_pos)).otherwise(F.lit(w_neg))
+    """Weight of a row by its class, the same in total for both classes."""
+    zero, one = class_weights(train)
+    return F.when(F.col("y") == 1, F.lit(one)).otherwise(F.lit(zero))
 
 
 def positive_weight(train: DataFrame) -> Column:

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from emberpanel.config import FEATURES, MIN_MEAN_AUC, TEST_START
 from emberpanel.ml import trees
 from emberpanel.ml.attribution import attribution, leaf_paths, tree_nodes
-from emberpanel.ml.extra_trees import grow_forest
+from emberpanel.ml.extra_trees import forest_scores, grow_forest
 from emberpanel.ml.extra_trees import importances as extra_importances
-from emberpanel.ml.features import balanced_weight, in_split, labelled
-from emberpanel.ml.store import model_path, model_stage, saved_model
+from emberpanel.ml.features import class_weights, in_split, labelled
+from emberpanel.ml.store import model_stage, saved_model
 from emberpanel.operators import electre, metrics, splits
 from emberpanel.operators.splits import class_presence, require_both_classes
 from emberpanel.plans import staged
 from emberpanel.sources import collection as collection_ops
-from emberpanel.sources.stages import complete_attempt, new_attempt, stage
+from emberpanel.sources.stages import WorkTables, stage
 from emberpanel.sources.tables import read_table, table_path
 
 _INPUTS = ("climate_responses", "detections", "boundaries", "states")
@@ -87,69 +87,47 @@ def calibrated_boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(calibrated_model(spark, data_dir), rows.where(in_split("validation")), calibrated=True)
 
 
-# Extremely randomised trees: grown once per data folder; the stage keeps the scores of every
-# panel row and the model's node table.
-
-def extra_trees_scores(spark: SparkSession, data_dir: str, trees_n: int = 300, max_depth: int = 25,
-                       min_leaf: int = 3) -> DataFrame:
-    """unit_id, data, split, y, score of every panel row under the extra-trees model (a stage)."""
-    params = {"trees": trees_n, "depth": max_depth, "min_leaf": min_leaf}
-    nodes_path = model_path(spark, "extra_trees", _inputs(data_dir), params)
-    holder: dict = {}
+def extra_trees_nodes(spark: SparkSession, data_dir: str, trees_n: int = 300, max_depth: int = 25,
+                      min_leaf: int = 3) -> DataFrame:
+    """Extra-trees model as a stage: its node table (tree, node, feature, cut, gain, value)."""
+    work = WorkTables(spark, "extra-trees")
 
     def build() -> DataFrame:
-        rows = model_rows(spark, data_dir)
-        train = rows.where(in_split("train"))
-        prepared = stage(
-            spark, "extra_trees_rows",
-            lambda: rows.select(F.monotonically_increasing_id().alias("rid"), "unit_id", "data", "split", "y",
-                                F.array(*FEATURES).alias("x"), balanced_weight(train).alias("w"),
-                                in_split("train").alias("fit")),
-            _inputs(data_dir), params)
-        scores, nodes, work = grow_forest(prepared.select("rid", "x", "y", "w", "fit"), len(FEATURES),
-                                          trees_n, max_depth, min_leaf)
-        holder["work"] = work
-        nodes.write.mode("errorifexists").parquet(new_attempt(nodes_path))
-        return prepared.join(scores, "rid").select("unit_id", "data", "split", "y", "score")
+        train = model_rows(spark, data_dir).where(in_split("train"))
+        return grow_forest(train.select(F.array(*FEATURES).alias("x"), "y"), work, class_weights(train),
+                           trees_n, max_depth, min_leaf)
 
     try:
-        return stage(spark, "extra_trees_scores", build, _inputs(data_dir), params)
+        return stage(spark, "extra_trees", build, _inputs(data_dir),
+                     {"trees": trees_n, "depth": max_depth, "min_leaf": min_leaf})
     finally:
-        if "work" in holder:
-            holder["work"].close()
-
-
-def extra_trees_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved node table of the extra-trees model (tree, node, feature, cut, gain, value)."""
-    extra_trees_scores(spark, data_dir)
-    nodes_path = model_path(spark, "extra_trees", _inputs(data_dir), {"trees": 300, "depth": 25, "min_leaf": 3})
-    return spark.read.parquet(complete_attempt(spark, nodes_path))
+        work.close()
 
 
 def extra_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremely randomised trees fitted on training months; validation rows with their scores."""
-    return extra_trees_scores(spark, data_dir).where(F.col("split") == "validation").select(
-        "unit_id", "data", "y", "score")
+    return validation_scores(spark, data_dir, "extra_trees").select("unit_id", "data", "y", "score")
 
 
 # The three candidate models, in tie-break order.
 MODELS = ("random_forest", "extra_trees", "calibrated_boosted")
 
 
+def model_scores(spark: SparkSession, data_dir: str, model: str, rows: DataFrame) -> DataFrame:
+    """``rows`` (with all features, none NULL) with their ``score`` under the saved ``model``."""
+    if model == "random_forest":
+        return trees.score(random_forest_model(spark, data_dir), rows).select(*rows.columns, "score")
+    if model == "calibrated_boosted":
+        return trees.score(calibrated_model(spark, data_dir), rows, calibrated=True).select(*rows.columns, "score")
+    if model == "extra_trees":
+        return forest_scores(rows.withColumn("x", F.array(*FEATURES)), extra_trees_nodes(spark, data_dir))
+    raise ValueError(f"unknown model {model}")
+
+
 def scored_rows(spark: SparkSession, data_dir: str, model: str, rows: DataFrame | None = None) -> DataFrame:
     """unit_id, data, split, y, score of panel rows under ``model`` (all rows by default)."""
     base = rows if rows is not None else model_rows(spark, data_dir)
-    if model == "random_forest":
-        out = _scores(random_forest_model(spark, data_dir), base)
-    elif model == "calibrated_boosted":
-        out = _scores(calibrated_model(spark, data_dir), base, calibrated=True)
-    elif model == "extra_trees":
-        ets = extra_trees_scores(spark, data_dir).select("unit_id", "data", "score")
-        out = base.select("unit_id", "data", "y").join(ets, ["unit_id", "data"])
-    else:
-        raise ValueError(f"unknown model {model}")
-    split = base.select("unit_id", "data", "split")
-    return out.join(split, ["unit_id", "data"]).select("unit_id", "data", "split", "y", "score")
+    return model_scores(spark, data_dir, model, base).select("unit_id", "data", "split", "y", "score")
 
 
 def validation_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -363,7 +341,7 @@ def risk_classification_run(spark: SparkSession, data_dir: str) -> DataFrame:
     fold_auc_validation(spark, data_dir)
     # The three fits read the same written panel and write their own stages: run them side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        fits = [pool.submit(fit, spark, data_dir) for fit in (random_forest_model, extra_trees_scores,
+        fits = [pool.submit(fit, spark, data_dir) for fit in (random_forest_model, extra_trees_nodes,
                                                                 calibrated_model)]
         for done in fits:
             done.result()
