@@ -21,6 +21,7 @@ from emberpanel.ml.extra_trees import importances as extra_importances
 from emberpanel.ml.features import class_weights, in_split, labelled
 from emberpanel.ml.store import model_stage, saved_model
 from emberpanel.operators import electre, metrics, splits
+from emberpanel.operators.panel import add_features
 from emberpanel.operators.splits import class_presence, require_both_classes
 from emberpanel.plans import staged
 from emberpanel.sources import collection as collection_ops
@@ -169,9 +170,13 @@ def chosen_model(spark: SparkSession, data_dir: str) -> str:
 
 
 def test_evaluation(spark: SparkSession, data_dir: str, beta: float = 2.0) -> DataFrame:
-    """Chosen model: F-beta threshold tuned on validation, classification report and AUC on test rows."""
+    """Chosen model: F-beta threshold tuned on validation, classification report and AUC on test rows (a stage)."""
     name = chosen_model(spark, data_dir)
-    all_rows = scored_rows(spark, data_dir, name).cache()
+    return stage(spark, "test_report", lambda: _test_report(batch_scoring(spark, data_dir), beta), _inputs(data_dir),
+                 {"model": name, "beta": beta})
+
+
+def _test_report(all_rows: DataFrame, beta: float) -> DataFrame:
     best = metrics.best_fbeta(all_rows.where(F.col("split") == "validation"), beta).select(
         F.col("threshold").alias("t"))
     test = all_rows.where(F.col("split") == "test").join(F.broadcast(best), how="left")
@@ -193,6 +198,27 @@ def batch_scoring(spark: SparkSession, data_dir: str, where: str | None = None)
         "unit_id", "data", "split", "y", "score")
 
 
+def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units expected to exceed their threshold in the month after the newest climate data (a stage).
+
+    The saved model and decision threshold are used. A unit that lacks a feature has no score and no alert.
+    """
+    name = chosen_model(spark, data_dir)
+    threshold = test_evaluation(spark, data_dir).select("threshold").first()["threshold"]
+
+    def build() -> DataFrame:
+        panel = add_features(staged.base_panel(spark, data_dir))
+        newest = staged.climate(spark, data_dir).agg(F.max("data").alias("data"))
+        # Lags and thresholds need earlier months, so the month is picked after they are computed.
+        rows = panel.join(F.broadcast(newest), "data")
+        scored = model_scores(spark, data_dir, name, rows.select("unit_id", *FEATURES).na.drop()).select("unit_id", "score")
+        return rows.join(scored, "unit_id", "left").select(
+            "unit_id", F.add_months("data", 1).alias("forecast_month"), "threshold_mun", "score",
+            F.lit(threshold).cast("double").alias("threshold"), (F.col("score") >= F.lit(threshold)).cast("int").alias("alert"))
+
+    return stage(spark, "next_month_forecast", build, _inputs(data_dir), {"model": name, "threshold": threshold})
+
+
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Top features of the chosen model by impurity importance; empty for the calibrated model."""
     name = chosen_model(spark, data_dir)
@@ -266,28 +292,38 @@ class QualityGateError(RuntimeError):
     """The cross-validated AUC is below the quality gate; no model should be trusted."""
 
 
+def _fold_rows(spark: SparkSession, data_dir: str, k: int) -> list[DataFrame]:
+    """Panel rows of each month fold with their ``role`` (train or validation)."""
+    rows = model_rows(spark, data_dir)
+    folds = splits.month_folds(staged.features(spark, data_dir), k)
+    splits.require_no_leak(splits.fold_bounds(folds))
+    # One row per calendar month and role: small enough to broadcast at any data size.
+    return [rows.join(F.broadcast(folds.where(F.col("fold") == fold).select("data", "role")), "data")
+            for fold in range(1, k + 1)]
+
+
+def fold_models(spark: SparkSession, data_dir: str, k: int = 3, rounds: int = 300, depth: int = 5) -> list[PipelineModel]:
+    """The saved boosted-tree model of each month fold, fitted where none is saved."""
+    def fit(fold: int, rows: DataFrame) -> PipelineModel:
+        return model_stage(
+            spark, "fold_boosted", lambda: trees.fit_boosted_plain(rows.where(F.col("role") == "train"), rounds=rounds, depth=depth),
+            _inputs(data_dir), {"k": k, "fold": fold, "rounds": rounds, "depth": depth})
+
+    # The fold models are independent: fitting them from parallel threads lets Spark run
+    # their many small per-round jobs side by side.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        return list(pool.map(fit, range(1, k + 1), _fold_rows(spark, data_dir, k)))
+
+
 def fold_auc_table(spark: SparkSession, data_dir: str, k: int = 3, rounds: int = 300, depth: int = 5) -> DataFrame:
     """Stage: per month fold, training and validation rows and the fold model's exact AUC,
     with the mean, population spread and gate outcome on every row."""
     params = {"k": k, "rounds": rounds, "depth": depth}
 
     def build() -> DataFrame:
-        rows = model_rows(spark, data_dir)
-        folds = splits.month_folds(staged.features(spark, data_dir), k)
-        splits.require_no_leak(splits.fold_bounds(folds))
-        def fit(fold: int):
-            # One row per calendar month and role: small enough to broadcast at any data size.
-            roles = F.broadcast(folds.where(F.col("fold") == fold).select("data", "role"))
-            in_fold = rows.join(roles, "data")
-            model = trees.fit_boosted_plain(in_fold.where(F.col("role") == "train"), rounds=rounds, depth=depth)
-            return fold, in_fold, model
-
-        # The fold models are independent: fitting them from parallel threads lets Spark run
-        # their many small per-round jobs side by side.
-        with ThreadPoolExecutor(max_workers=k) as pool:
-            fitted = list(pool.map(fit, range(1, k + 1)))
         parts = []
-        for fold, in_fold, model in fitted:
+        fitted = fold_models(spark, data_dir, k, rounds, depth)
+        for fold, (in_fold, model) in enumerate(zip(_fold_rows(spark, data_dir, k), fitted), 1):
             validation = in_fold.where(F.col("role") == "validation")
             auc = metrics.roc_auc(trees.score(model, validation)).select("auc")
             sizes = in_fold.agg(F.count_if(F.col("role") == "train").alias("train_rows"),
@@ -306,6 +342,23 @@ def fold_auc_table(spark: SparkSession, data_dir: str, k: int = 3, rounds: int =
         "fold", "train_rows", "validation_rows", "auc", "mean_auc", "std_auc", "passed")
 
 
+def fold_feature_stability(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Impurity importance and rank of every feature in each fold model, and how far they vary over the folds."""
+    months = splits.month_folds(staged.features(spark, data_dir), k).where(F.col("role") == "validation").groupBy("fold").agg(
+        F.min("data").alias("first_validation"), F.max("data").alias("last_validation"))
+    values = [(fold, name, float(value), place) for fold, model in enumerate(fold_models(spark, data_dir, k), 1)
+              for place, (name, value) in enumerate(zip(FEATURES, model.stages[-1].featureImportances.toArray()))]
+    table = spark.createDataFrame(values, "fold int, feature string, importance double, place int")
+    ranked = table.withColumn("rank", F.row_number().over(
+        Window.partitionBy("fold").orderBy(F.col("importance").desc(), "place")).cast("int"))
+    over_folds = ranked.groupBy("feature").agg(
+        F.avg("importance").alias("mean_importance"), F.stddev_pop("importance").alias("std_importance"),
+        F.min("rank").alias("best_rank"), F.max("rank").alias("worst_rank"))
+    return ranked.join(over_folds, "feature").join(months, "fold").select(
+        "fold", "feature", "first_validation", "last_validation", "importance", "rank", "mean_importance",
+        "std_importance", "best_rank", "worst_rank")
+
+
 def require_quality(table: DataFrame) -> DataFrame:
     """Raise QualityGateError when the fold table says the mean AUC is under the gate."""
     row = table.select("mean_auc", "passed").first()
@@ -346,7 +399,7 @@ def risk_classification_run(spark: SparkSession, data_dir: str) -> DataFrame:
         for done in fits:
             done.result()
     chosen = chosen_model(spark, data_dir)
-    stage(spark, "test_report", lambda: test_evaluation(spark, data_dir), _inputs(data_dir), {"model": chosen})
+    test_evaluation(spark, data_dir)
     scored = batch_scoring(spark, data_dir)
 
     def build() -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from emberpanel.config import FEATURES, MIN_MEAN_AUC
 from emberpanel.operators import metrics
 from emberpanel.plans import models
-from emberpanel.plans.duckdb_sql import PANEL_PREFIX
+from emberpanel.plans.duckdb_sql import BASE_PANEL, CLEAN, CLIMATE, LOCATED, PANEL_PREFIX, feature_panel_cte, with_ctes
+from emberpanel.plans.duckdb_sql import FEATURES as FEATURES_SQL
 from emberpanel.plans.panel import MONTH_FOLDS_SQL
 from tests.helpers import assert_same, duck_rows
 
@@ -74,6 +75,38 @@ def test_fold_table_and_gate(spark, sf001):
     assert all(r["passed"] == (mean >= MIN_MEAN_AUC) for r in table)
 
 
+def test_fold_importances_are_ranked_shares(spark, sf001):
+    rows = models.fold_feature_stability(spark, sf001).collect()
+    for fold in (1, 2, 3):
+        own = sorted((r for r in rows if r["fold"] == fold), key=lambda r: r["rank"])
+        assert sorted(r["feature"] for r in own) == sorted(FEATURES)
+        assert [r["rank"] for r in own] == list(range(1, len(FEATURES) + 1))
+        assert [r["importance"] for r in own] == sorted((r["importance"] for r in own), reverse=True)
+        assert sum(r["importance"] for r in own) == pytest.approx(1)
+    for r in rows:
+        ranks = [o["rank"] for o in rows if o["feature"] == r["feature"]]
+        assert (r["best_rank"], r["worst_rank"]) == (min(ranks), max(ranks))
+
+
+def test_forecast_covers_the_units_of_the_newest_month(spark, sf001):
+    forecast = models.next_month_forecast(spark, sf001)
+    newest = with_ctes(FEATURES_SQL, CLEAN, LOCATED, CLIMATE, BASE_PANEL, feature_panel_cte()) + """
+    SELECT unit_id, CAST(data + INTERVAL 1 MONTH AS DATE) AS forecast_month, threshold_mun FROM lagged
+    WHERE data = (SELECT max(data) FROM climate)"""
+    assert_same(forecast.select("unit_id", "forecast_month", "threshold_mun"), sf001, newest)
+    rows = forecast.collect()
+    assert any(r["score"] is not None for r in rows)
+    assert all((r["alert"] is None) if r["score"] is None else r["alert"] == (r["score"] >= r["threshold"]) for r in rows)
+
+
+@pytest.mark.parametrize("model", models.MODELS)
+def test_every_model_scores_new_rows(spark, sf001, model):
+    known = models.scored_rows(spark, sf001, model).limit(5).collect()
+    rows = models.model_rows(spark, sf001).drop("label", "y", "split")
+    scores = {(r["unit_id"], r["data"]): r["score"] for r in models.model_scores(spark, sf001, model, rows).collect()}
+    assert all(scores[r["unit_id"], r["data"]] == pytest.approx(r["score"]) for r in known)
+
+
 def test_quality_gate_stops_a_weak_model(spark):
     # A made-up fold table below the gate.
     weak = spark.createDataFrame([(1, 0.55, False)], "fold int, mean_auc double, passed boolean")
