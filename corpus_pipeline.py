@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what its predecessor kept, as a table read back from storage, so a stage that fails
-starts again from there. All but the last return the columns of the documents table.
+starts again from there. All but the last return the columns of the documents table, further ones included.
+
+Null texts are read as empty ones and stay null. Rows that repeat an id share its fate, rows without an id
+are judged by the quality stage only. A stage without documents returns none.
 """
 
 from __future__ import annotations
@@ -21,17 +24,24 @@ def _without(docs: DataFrame, gone: DataFrame, job: str) -> DataFrame:
     return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all but the ``used`` columns in one column ``rest``, so that no name clashes with an operator's."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("rest"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality.train_quality_model(quality.labelled_documents(docs, labels))
-    return quality.score_quality(docs, model).where(F.col("score") >= MIN_QUALITY).select(*docs.columns)
+    good = quality.score_quality(_apart(docs, "text"), model).where(F.col("score") >= MIN_QUALITY)
+    return good.select("text", "rest.*").select(*docs.columns)
 
 
 def drop_widespread_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that stand on many sources."""
-    cleaned = boilerplate.remove_widespread_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = boilerplate.remove_widespread_lines(_apart(docs, "doc_id", "text", "source", "n_chars"))
+    return (cleaned.withColumn("n_chars", F.length("text").cast("long"))
+            .select("doc_id", "text", "source", "n_chars", "rest.*").select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
