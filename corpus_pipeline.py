@@ -16,6 +16,8 @@ from emberpanel.llm import boilerplate, contamination, neardup, packing, quality
 from emberpanel.sources.stages import WorkTables
 
 MIN_QUALITY = 0.3
+# Share of common word shingles, in percent, from which documents count as near duplicates.
+SIMILAR = 80
 
 
 def _without(docs: DataFrame, gone: DataFrame, job: str) -> DataFrame:
@@ -46,7 +48,7 @@ def drop_widespread_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _without(docs, neardup.near_duplicate_groups(docs).where(~F.col("kept")), "near-duplicate-ids")
+    return _without(docs, neardup.near_duplicate_groups(docs, percent=SIMILAR).where(~F.col("kept")), "near-duplicate-ids")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
-1. Each text becomes a set of word shingles. From it come a digest of the whole set, ``BANDS``
-   band keys (hashes of ``ROWS`` minima each) and a signature of the low ``BITS`` bits of every minimum.
+1. Each text becomes a set of word shingles. From it come a digest of the whole set, band keys (hashes
+   of a few minima each) and a signature of the low ``BITS`` bits of every minimum. How many bands there
+   are, and of how many minima, follows from the similarity asked for.
 2. Documents with equal sets are one class; only its smallest id goes on.
 3. Classes that share a band key are candidates. They are gathered into clusters by linking every
    class with the smallest one under the same key, so a key held by many classes costs one row each.
@@ -16,6 +17,8 @@ so memory stays bounded and no comparison is left out.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,17 +28,36 @@ from emberpanel.llm import wordhash as wh
 from emberpanel.operators.graph import connected_components
 from emberpanel.sources.stages import WorkTables
 
-# Chance that two sets of similarity 0.85 share no band key: (1 - 0.85**8)**32, about 4 in 100,000.
-BANDS, ROWS, BITS = 32, 8, 2
-HASHES = BANDS * ROWS
-# Estimates this far below the threshold (4.5 standard errors) are ruled out without a full check.
-MARGIN = 0.12
+BITS = 2
+# Highest chance that two sets just similar enough share no band key.
+MISSED = 4e-5
+MIN_HASHES, MAX_HASHES = 256, 288
+# Estimates this far below the threshold, and at least 4.5 standard errors, are ruled out without a full check.
+MARGIN, ERRORS = 0.12, 4.5
 BLOCK_ROWS, BLOCK_CHARS = 1_000, 16_000_000
 _CHANCE = 1 / (1 << BITS)
 
-_seeds = wh.mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
-_FLIP = (_seeds[:HASHES] >> np.uint64(32)).astype(np.uint32)
-_STEP = (_seeds[HASHES:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+def band_layout(percent: int) -> tuple[int, int]:
+    """Number of bands and of minima in each, so that sets of this similarity hardly ever share no band key.
+
+    Among the layouts that do, the one with most minima a band gives the fewest false candidates.
+    """
+    for rows in range(8, 0, -1):
+        step = 32 // math.gcd(32, rows)  # signatures fill whole 64-bit words
+        bands = math.ceil(MIN_HASHES / rows / step) * step
+        while bands * rows <= MAX_HASHES:
+            if (1 - (percent / 100) ** rows) ** bands <= MISSED:
+                return bands, rows
+            bands += step
+    raise ValueError(f"a similarity of {percent} % is too low to find by band keys")
+
+
+def estimate_margin(percent: int) -> float:
+    """How far below the threshold an estimate may lie for a pair that reaches it."""
+    bands, rows = band_layout(percent)
+    same = _CHANCE + (1 - _CHANCE) * percent / 100
+    return max(MARGIN, ERRORS * math.sqrt(same * (1 - same) / (bands * rows)) / (1 - _CHANCE))
 
 
 def shingle_sets(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,31 +86,36 @@ def shingle_sets(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray
     return keys & np.uint64((1 << 48) - 1), np.append(at, len(keys))
 
 
-def _sketch_rows(shingle: int):
+def _sketch_rows(shingle: int, percent: int = 85):
+    n_bands, n_rows = band_layout(percent)
+    hashes = n_bands * n_rows
+    seeds = (wh.mix(np.arange(1, 2 * hashes + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+    flip, step = seeds[:hashes], seeds[hashes:] | np.uint32(1)
+
     def rows(batches):
         for part in wh.slices(batches):
             sets, at = shingle_sets(part.column("text"), shingle)
             sizes = np.diff(at)
             held = np.flatnonzero(sizes)
             digest = np.zeros((2, len(sizes)), np.uint64)
-            minima = np.zeros((len(held), HASHES), np.uint32)
+            minima = np.zeros((len(held), hashes), np.uint32)
             if len(held):
                 spread = wh.mix(sets + np.uint64(1))
                 digest[0, held] = np.add.reduceat(spread, at[held])
                 digest[1, held] = np.add.reduceat(wh.mix(spread), at[held])
                 low = (spread >> np.uint64(32)).astype(np.uint32)
-                for k in range(HASHES):
-                    minima[:, k] = np.minimum.reduceat((low ^ _FLIP[k]) * _STEP[k], at[held])
-            keys = np.zeros((len(held), BANDS), np.uint64)
-            for k in range(ROWS):
-                keys = wh.mix(keys ^ minima[:, k::ROWS].astype(np.uint64)) + np.uint64(k + 1)
-            keys = wh.mix(keys + np.arange(BANDS, dtype=np.uint64))
+                for k in range(hashes):
+                    minima[:, k] = np.minimum.reduceat((low ^ flip[k]) * step[k], at[held])
+            keys = np.zeros((len(held), n_bands), np.uint64)
+            for k in range(n_rows):
+                keys = wh.mix(keys ^ minima[:, k::n_rows].astype(np.uint64)) + np.uint64(k + 1)
+            keys = wh.mix(keys + np.arange(n_bands, dtype=np.uint64))
             codes = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint8).reshape(len(held), -1, 8 // BITS)
             packed = (codes << (np.arange(8 // BITS, dtype=np.uint8) * BITS)).sum(axis=2, dtype=np.uint8)
             signature, bands = [b""] * len(sizes), np.zeros(len(sizes) + 1, np.int32)
             for i, row in zip(held.tolist(), packed):
                 signature[i] = row.tobytes()
-            bands[held + 1] = BANDS
+            bands[held + 1] = n_bands
             yield pa.record_batch(
                 [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digest[0].view(np.int64)),
                  pa.array(digest[1].view(np.int64)), pa.array(signature, pa.binary()),
@@ -103,7 +130,7 @@ def estimated_similarity(signatures: np.ndarray, others: np.ndarray) -> np.ndarr
     """Similarity of every row with every other row from packed low bits, corrected for chance agreement."""
     differ = signatures[:, None, :] ^ others[None, :, :]
     differ = (differ | (differ >> np.uint64(1))) & np.uint64(0x5555555555555555)
-    same = 1 - np.bitwise_count(differ).sum(axis=2, dtype=np.int64) / HASHES
+    same = 1 - np.bitwise_count(differ).sum(axis=2, dtype=np.int64) / (signatures.shape[1] * 64 // BITS)
     return (same - _CHANCE) / (1 - _CHANCE)
 
 
@@ -136,9 +163,10 @@ def linked_classes(ids: np.ndarray, signatures: np.ndarray, texts: pa.Array, shi
                    percent: int) -> list[tuple[int, int]]:
     """Links that join all ids connected by full-set similarity of ``percent`` or more (a forest)."""
     promising = np.zeros(len(ids), bool)
+    least = percent / 100 - estimate_margin(percent)
     for k in range(0, len(ids), 64):
         rows = np.arange(k, min(k + 64, len(ids)))
-        near = estimated_similarity(signatures[rows], signatures) >= percent / 100 - MARGIN
+        near = estimated_similarity(signatures[rows], signatures) >= least
         near[np.arange(len(rows)), rows] = False
         promising[rows] |= near.any(axis=1)
     keep = np.flatnonzero(promising)
@@ -191,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, shingle: int = 5)
     work = WorkTables(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = work.save(
-        docs.mapInArrow(_sketch_rows(shingle), "doc_id long, n_shingles long, set_a long, set_b long, "
+        docs.mapInArrow(_sketch_rows(shingle, percent), "doc_id long, n_shingles long, set_a long, set_b long, "
                                                "signature binary, bands array<long>"), "sketches")
     filled = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = work.save(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id")), "classes")

@@ -31,8 +31,8 @@ def brute_force(rows, percent=85):
     return {i: (len(sets[i]), label[i], label[i] == i) for i in ids}
 
 
-def run(spark, rows):
-    got = neardup.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+def run(spark, rows, percent=85):
+    got = neardup.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), percent).collect()
     return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got}
 
 
@@ -60,6 +60,18 @@ def test_groups_equal_brute_force(spark):
     assert run(spark, rows) == brute_force(rows)
 
 
+def test_pairs_just_similar_enough_are_found_at_any_threshold(spark):
+    for percent in (50, 70, 80, 85, 90, 100):
+        bands, rows = neardup.band_layout(percent)
+        assert (1 - (percent / 100) ** rows) ** bands < 1e-4 and bands * rows % 32 == 0
+    assert neardup.band_layout(85) == (32, 8)
+    # 900 pairs that share 80 to 81 % of their shingles: the last words differ.
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    rows = [(2 * i + end, " ".join(words(f"p{i}w", 84) + words(f"p{i}e{end}w", 10)), "x") for i in range(900) for end in (0, 1)]
+    got = run(spark, rows, percent=80)
+    assert all(got[2 * i + 1] == (90, 2 * i, False) for i in range(900))
+
+
 def test_large_clusters_are_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK_ROWS", 5)
     rows = made_up_rows(4)

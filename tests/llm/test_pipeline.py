@@ -52,6 +52,12 @@ def test_each_stage_takes_effect_and_keeps_columns(spark, corpus):
     assert single.where("doc_id is null").count() == clean.where("doc_id is null").count() == 1
 
 
+def test_documents_that_share_four_fifths_are_near_duplicates(spark, corpus):
+    text = lambda end: " ".join([f"w{k}" for k in range(84)] + [f"{end}{k}" for k in range(9)])
+    docs = spark.createDataFrame([(1, text("a")), (2, text("b")), (3, "other words")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in cp.drop_near_duplicates(spark, docs, corpus).collect()) == [1, 3]
+
+
 def test_stages_without_documents(spark, corpus):
     none = spark.read.parquet(f"{corpus}/documents.parquet").limit(0)
     for _, stage in cp.STAGES:
