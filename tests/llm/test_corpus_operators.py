@@ -131,6 +131,17 @@ def test_license_notices(spark):
     assert "all-rights-reserved" in got[7].licenses and got[2].dice == 1.0
 
 
+def test_notices_inside_longer_texts(spark):
+    full = [t for name, t in licenses.TEMPLATES if name == "MIT"][-1]
+    wrapped = "\n".join(f" * {full[k : k + 600]}" for k in range(0, len(full), 600))
+    texts = {1: f"MIT License\n\nCopyright (c) 2024 Example\n\n{wrapped}\n", 2: "Copyright 2024 Example Inc. All rights reserved.",
+             3: "This project is licensed under the MIT License - see the LICENSE file for details", 4: "All the rights of the reserved seats",
+             5: "before " * 400 + "and it is licensed under the Apache License, Version 2.0, as of now " + "after " * 400}
+    found = licenses.license_notices(docs(spark, [(i, t, "a") for i, t in texts.items()]), licenses.default_templates(spark))
+    assert {r.doc_id: r.license for r in found.collect()} == {
+        1: "MIT", 2: "all-rights-reserved", 3: "MIT", 4: None, 5: "Apache-2.0"}
+
+
 def test_every_match_holds_a_telling_word():
     rnd = random.Random(3)
     for _, template in licenses.TEMPLATES:
