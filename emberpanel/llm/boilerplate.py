@@ -4,8 +4,8 @@ A line's spread is the number of distinct sites that hold it. HyperLogLog sketch
 any order, so a line on millions of pages costs one small sketch per task. Where an estimate is near
 the threshold, the sites are counted exactly.
 
-The document with the smallest id keeps the line, so that no text is lost altogether. Long lines are
-left alone: when they repeat, whole passages or documents were copied, not page furniture.
+Only the number of sites decides, whether a line is one word or a long notice. The document with the
+smallest id keeps the line, so that no text is lost altogether, copied documents included.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from emberpanel.sources.stages import WorkTables
 
 MIN_SITES = 12
-MIN_WORDS, MAX_WORDS = 3, 40
 # 2**10 registers: a standard error of about 3 in 100; estimates within 15 in 100 are counted exactly.
 SKETCH_BITS, NEAR = 10, 0.15
 
@@ -43,11 +42,10 @@ def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN
 
 def _line_rows(docs: DataFrame, *keep: str) -> DataFrame:
     trimmed = F.trim("raw")
-    words = F.size(F.split("trimmed", r"\s+"))
     return (
         docs.select("doc_id", *keep, F.posexplode(_lines(F.col("text"))).alias("place", "raw"))
         .select("doc_id", *keep, "place", trimmed.alias("trimmed"))
-        .where((F.col("trimmed") != "") & words.between(MIN_WORDS, MAX_WORDS))
+        .where(F.col("trimmed").rlike(r"\S"))
         .select("doc_id", *keep, "place", F.xxhash64("trimmed").alias("line"))
     )
 

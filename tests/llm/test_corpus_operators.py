@@ -108,15 +108,23 @@ def test_lines_on_many_sites_go_from_all_but_one(spark):
     rows += [(100 + i, f"{menu}  \nmore", "one") for i in range(5)] + [(200, None, "a"), (201, "", None), (None, menu, "b")]
     got = {r.doc_id: r for r in boilerplate.remove_widespread_lines(docs(spark, rows)).collect()}
     assert len(got) == len(rows) and got[5].text.split("\n")[1] == menu
-    assert got[6].text == f"own text 6 here\n{long}\n{rare}" and got[6].lines_removed == 1
+    assert got[6].text == f"own text 6 here\n{rare}" and got[6].lines_removed == 2
+    assert got[5].text.split("\n")[2] == long
     assert got[102].text == "more" and got[200].text is None and got[201].text == "" and got[None].text == menu
     assert got[7].score == "x"
     exact = boilerplate.remove_widespread_lines(docs(spark, rows), min_sites=6).where("doc_id = 6").first()
-    assert exact.lines_removed == 2
-    assert boilerplate.remove_widespread_lines(docs(spark, rows), min_sites=7).where("doc_id = 6").first().lines_removed == 1
+    assert exact.lines_removed == 3
+    assert boilerplate.remove_widespread_lines(docs(spark, rows), min_sites=7).where("doc_id = 6").first().lines_removed == 2
     assert boilerplate.remove_widespread_lines(docs(spark, rows).limit(0)).count() == 0
 
 
+def test_lines_of_any_length_are_counted(spark):
+    notice = "We use cookies " + "and similar means " * 30
+    rows = [(i, f"Log in\n\r\nown {i}\n{notice}\nMenu", f"site{i}") for i in range(12)]
+    got = {r.doc_id: r.text for r in boilerplate.remove_widespread_lines(docs(spark, rows)).collect()}
+    assert got == {0: rows[0][1]} | {i: f"\r\nown {i}" for i in range(1, 12)}
+
+
 # Licence notices
 
 
