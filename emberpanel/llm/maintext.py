@@ -4,8 +4,10 @@ The standard library's parser streams through a page. Text up to the next block-
 its ratio is its characters over the tags met in it. Menus and link lists have many tags for little
 text, articles the reverse. Ratios are smoothed with a Gaussian along the page, so that a short
 paragraph counts with its neighbours, and lines above the page's spread of ratios form clusters. Each
-cluster selects the region it lies in: the article, or else the nearest section of the page. All
-lines of a selected region are kept, however short.
+cluster selects the region it lies in: the article, or else the nearest section of the page. Where no
+article is selected, sections are parts of one text: the page's main element is kept whole, or without
+one everything inside the smallest region around all selected ones. All lines of a kept region stay,
+however short.
 
 Parts that are named for what they are (navigation, footers, forms, scripts, adverts, notices,
 comments and the like) are left out of lines and ratios from the start.
@@ -66,7 +68,9 @@ class _Lines(HTMLParser):
         self.regions: list[int] = []
         self.open: list[tuple[str, bool, int]] = []  # element, whether it is skipped, its region
         self.parts: list[str] = []
-        self.count = self.seen = 0
+        self.count = 0
+        # Of every region: its element, and the region around it. Region 0 is the page.
+        self.names, self.around = ["page"], [0]
 
     def end_line(self):
         text = " ".join("".join(self.parts).split())
@@ -104,8 +108,9 @@ class _Lines(HTMLParser):
             self.open.append((tag, True, region))
         elif tag in REGIONS:
             if not any(name == "article" for name, _, _ in self.open):
-                self.seen += 1
-                region = self.seen
+                self.names.append(tag)
+                self.around.append(region)
+                region = len(self.names) - 1
             self.open.append((tag, False, region))
 
     def handle_endtag(self, tag):
@@ -140,6 +145,30 @@ def content_regions(ratios: np.ndarray, regions: np.ndarray) -> np.ndarray:
     return np.unique(regions[smooth >= min(smooth.std(), smooth.max())])
 
 
+def whole_regions(chosen: list[int], names: list[str], around: list[int]) -> set[int]:
+    """All regions to keep for the chosen ones. Regions are numbered from the outside in."""
+    if any(names[region] == "article" for region in chosen):
+        return set(chosen)
+
+    def with_inner(outer: list[bool]) -> list[bool]:
+        for region in range(1, len(outer)):
+            outer[region] |= outer[around[region]]
+        return outer
+
+    in_main = with_inner([name == "main" for name in names])
+    if any(in_main[region] for region in chosen):
+        return set(chosen) | {region for region, held in enumerate(in_main) if held}
+    holds = [0] * len(names)
+    for region in chosen:
+        holds[region] = 1
+    for region in range(len(names) - 1, 0, -1):
+        holds[around[region]] += holds[region]
+    top = max(region for region, n in enumerate(holds) if n == len(chosen))
+    while names[top] == "section":  # a part of what is around it
+        top = around[top]
+    return {region for region, held in enumerate(with_inner([region == top for region in range(len(names))])) if held}
+
+
 def main_text(html: str | None) -> str:
     """Article text of one page: lines of its content regions, in order, joined by one space."""
     parser = _Lines()
@@ -150,8 +179,8 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = np.array([len(t) / max(n, 1) for t, n in zip(parser.texts, parser.tags)])
     regions = np.array(parser.regions)
-    chosen = set(content_regions(ratios, regions).tolist())
-    return " ".join(t for t, r in zip(parser.texts, parser.regions) if r in chosen)
+    kept = whole_regions(content_regions(ratios, regions).tolist(), parser.names, parser.around)
+    return " ".join(t for t, r in zip(parser.texts, parser.regions) if r in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -180,6 +180,18 @@ def test_main_text_of_pages():
     assert [maintext.main_text(x) for x in (None, "", "<nav>a</nav>", "just text")] == ["", "", "", "just text"]
 
 
+def test_sections_of_one_text_stay_together():
+    long = "".join(f"<p>{'Plain words of a long paragraph. ' * 28}</p>" for _ in range(6))
+    short = "<ul>" + "<li>An item of thirty characters</li>" * 8 + "</ul>"
+    parts = [f"<h2>Part</h2>{long}", f"<h2>List</h2>{short}", "<h2>Notes</h2><p>Short.</p><p>Shorter.</p>", f"<h2>End</h2>{short}"]
+    for around, part in (("main", "section"), ("main", "div"), ("div", "section")):
+        page = PAGE % (f"<{around}>" + "".join(f"<{part}>{x}</{part}>" for x in parts) + f"</{around}>")
+        text = maintext.main_text(page)
+        assert text.startswith("Part Plain") and text.endswith("An item of thirty characters") and "Notes Short. Shorter. End" in text
+    apart = PAGE % f"<div>{parts[0]}</div><div>{parts[1]}</div><div>{parts[2]}</div><div>{parts[0]}</div>"
+    assert "Notes Short. Shorter. Part" in maintext.main_text(apart)
+
+
 def test_main_text_table(spark):
     pages = spark.createDataFrame([(1, "u", "<article>é x</article>", "k"), (2, None, None, "k")],
                                   "page_id long, url string, html string, text string")
