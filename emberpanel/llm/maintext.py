@@ -10,12 +10,14 @@ one everything inside the smallest region around all selected ones. All lines of
 however short.
 
 Parts that are named for what they are (navigation, footers, forms, scripts, adverts, notices,
-comments and the like) are left out of lines and ratios from the start.
+comments and the like) are left out of lines and ratios from the start. Names settle small parts only: an
+element that holds the page's article or nearly all its text stays, whatever it is called.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -40,7 +42,13 @@ comment comments consent contentinfo cookie cookies copyright disclaimer discuss
 menubar modal nav navbar navigation newsletter notice notices notification overlay pagination paywall popup promo promoted
 promotion recommended related reply replies search share sharing sidebar sidenav signup skip social sponsor sponsored
 subscribe subscription teaser toolbar widget""".split())
+# Some of these words also name sections of an article, as in "related-work". There, links decide.
+TOPICS = frozenset("donate recommended related search share sharing social".split())
+# These also tell how a page is laid out, as in "with-sidebar".
+LAYOUTS = TOPICS | frozenset("ad ads banner menu nav navbar notice sidebar toolbar".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# An element with this share of a page's text is no small part of it. A topic has a paragraph's text at least.
+NEARLY_ALL, PARAGRAPH = 0.8, 80
 
 
 def _other_part(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
@@ -58,11 +66,83 @@ def _other_part(tag: str, attrs: list[tuple[str, str | None]], in_article: bool)
     return False
 
 
-class _Lines(HTMLParser):
-    """Collects lines of text with their tag counts and the region each lies in."""
+def _named_by(tag: str, attrs: list[tuple[str, str | None]], words: frozenset[str]) -> bool:
+    """Whether a section or div is set apart by nothing but some of these ``words``."""
+    found = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD.findall(v)} & OTHER_PARTS
+    return tag in ("section", "div") and bool(found) and found <= words
+
+
+class _Holders(HTMLParser):
+    """Finds elements that are named as other parts of a page and yet hold its text, by their places in the source."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        # Open elements: name, place if suspect, whether its text may save it, text and link text before it.
+        self.open: list[tuple[str, tuple[int, int] | None, bool, int, int]] = []
+        self.count = Counter()
+        self.suspects: list[tuple[int, int]] = []
+        self.chars = self.links = 0
+        self.topics: dict[tuple[int, int], int] = {}
+        self.large: dict[tuple[int, int], int] = {}
+        self.best: tuple[int, int] | None = None
+        self.around_best: list[tuple[int, int]] = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag in VOID:
+            return
+        in_article = self.count["article"] + self.count["main"] > 0
+        suspect = self.getpos() if _other_part(tag, attrs, in_article) else None
+        open_to_doubt = suspect is not None and (tag == "form" or _named_by(tag, attrs, TOPICS if in_article else LAYOUTS))
+        self.open.append((tag, suspect, open_to_doubt, self.chars, self.links))
+        self.count[tag] += 1
+        if suspect:
+            self.suspects.append(suspect)
+
+    def handle_endtag(self, tag):
+        if self.count[tag]:
+            while self.leave() != tag:
+                pass
+
+    def leave(self) -> str:
+        tag, suspect, open_to_doubt, chars, links = self.open.pop()
+        self.count[tag] -= 1
+        chars, links = self.chars - chars, self.links - links
+        if suspect:
+            self.suspects.pop()
+            if open_to_doubt and chars >= PARAGRAPH and 3 * links < chars:
+                (self.topics if self.count["article"] + self.count["main"] else self.large)[suspect] = chars
+        elif tag in ("article", "main"):
+            rank = (-len(self.suspects), chars)
+            if self.best is None or rank > self.best:
+                self.best, self.around_best = rank, self.suspects.copy()
+        return tag
+
+    def handle_data(self, data):
+        if not self.open or self.open[-1][0] not in ("script", "style", "title"):
+            size = len(data) - data.count(" ")
+            self.chars += size
+            if self.count["a"]:
+                self.links += size
+
+    def found(self) -> set[tuple[int, int]]:
+        while self.open:
+            self.leave()
+        if self.best is None:
+            return {place for place, chars in self.large.items() if chars > NEARLY_ALL * self.chars}
+        return {*self.topics, *self.around_best}
+
+
+class _Lines(HTMLParser):
+    """Collects lines of text with their tag counts and the region each lies in.
+
+    ``holders`` are places of elements that stay whatever they are called. ``doubt`` tells that there may be some.
+    """
+
+    def __init__(self, holders: set[tuple[int, int]] = frozenset()):
+        super().__init__(convert_charrefs=True)
+        self.holders, self.doubt = holders, False
+        self.inside = Counter()  # open elements by name
+        self.kept_chars = self.skipped_chars = 0
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.regions: list[int] = []
@@ -81,9 +161,17 @@ class _Lines(HTMLParser):
             self.regions.append(self.open[-1][2] if self.open else 0)
             self.count = 0
 
+    def _open(self, tag: str, skipped: bool, region: int):
+        self.open.append((tag, skipped, region))
+        self.inside[tag] += 1
+
+    def _drop(self, depth: int):
+        self.inside.subtract(name for name, _, _ in self.open[depth:])
+        del self.open[depth:]
+
     def _close(self, depth: int):
         self.end_line()
-        del self.open[depth:]
+        self._drop(depth)
 
     def handle_starttag(self, tag, attrs):
         if self.open and self.open[-1][1]:  # inside a skipped part only its nesting matters
@@ -92,26 +180,28 @@ class _Lines(HTMLParser):
             elif self.open[-1][0] == "p" and tag not in INLINE:
                 self._close(len(self.open) - 1)
             else:
+                self.doubt |= tag in ("article", "main")
                 if tag == self.open[-1][0] and tag not in VOID:
-                    self.open.append(self.open[-1])
+                    self._open(*self.open[-1])
                 return
         if tag not in INLINE:
             self.end_line()
         self.count += 1
         if tag in VOID:
             return
-        in_article = any(name in ("article", "main") for name, _, _ in self.open)
+        in_article = self.inside["article"] + self.inside["main"] > 0
         region = self.open[-1][2] if self.open else 0
-        if _other_part(tag, attrs, in_article):
+        if _other_part(tag, attrs, in_article) and self.getpos() not in self.holders:
+            self.doubt |= in_article and _named_by(tag, attrs, TOPICS)
             if tag in INLINE:
                 self.parts.append(" ")
-            self.open.append((tag, True, region))
+            self._open(tag, True, region)
         elif tag in REGIONS:
-            if not any(name == "article" for name, _, _ in self.open):
+            if not self.inside["article"]:
                 self.names.append(tag)
                 self.around.append(region)
                 region = len(self.names) - 1
-            self.open.append((tag, False, region))
+            self._open(tag, False, region)
 
     def handle_endtag(self, tag):
         skipped = bool(self.open) and self.open[-1][1]
@@ -119,17 +209,21 @@ class _Lines(HTMLParser):
             self.count += 1
             if tag not in INLINE:
                 self.end_line()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                if not skipped or self.open[depth][1] or tag in ("article", "main", "body"):
-                    if skipped:
-                        del self.open[depth:]
-                    else:
-                        self._close(depth)
-                return
+        if not self.inside[tag] or (skipped and tag not in (self.open[-1][0], "article", "main", "body")):
+            return
+        depth = len(self.open) - 1
+        while self.open[depth][0] != tag:
+            depth -= 1
+        if skipped:
+            self._drop(depth)
+        else:
+            self._close(depth)
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][1]):
+        if self.open and self.open[-1][1]:
+            self.skipped_chars += len(data) * (self.open[-1][0] not in ("script", "style", "head"))
+        else:
+            self.kept_chars += len(data)
             self.parts.append(data)
 
 
@@ -169,11 +263,19 @@ def whole_regions(chosen: list[int], names: list[str], around: list[int]) -> set
     return {region for region, held in enumerate(with_inner([region == top for region in range(len(names))])) if held}
 
 
-def main_text(html: str | None) -> str:
-    """Article text of one page: lines of its content regions, in order, joined by one space."""
-    parser = _Lines()
+def _read(parser: HTMLParser, html: str | None) -> HTMLParser:
     parser.feed(html or "")
     parser.close()
+    return parser
+
+
+def main_text(html: str | None) -> str:
+    """Article text of one page: lines of its content regions, in order, joined by one space."""
+    parser = _read(_Lines(), html)
+    if parser.doubt or parser.skipped_chars > parser.kept_chars:
+        holders = _read(_Holders(), html).found()
+        if holders:
+            parser = _read(_Lines(holders), html)
     parser.end_line()
     if not parser.texts:
         return ""

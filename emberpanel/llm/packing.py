@@ -27,14 +27,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Price of a cut, in padding tokens.
 SENTENCE_CUT, WORD_CUT = 1.0, 6.0
 # Tokens that are cut together; the last sequence moves on into the next stretch.
-STRETCH = 2_000_000
+STRETCH = 500_000
 END = 0
 # Last UTF-8 bytes of white space beyond ASCII (U+0085, U+00A0, U+1680, U+2000 to U+3000).
 WIDE_SPACE_ENDS = (*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF)
 # Text bytes whose distinct words are encoded together.
-BATCH_BYTES = 1 << 23
-# Sentence ends nearer than this to the one before are passed over as cuts.
-CUT_SPACING = 24
+BATCH_BYTES = 1 << 21
 # How byte-level BPE cuts a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -163,10 +161,8 @@ def choose_cuts(places: list[int], prices: list[float], size: int = SEQUENCE) ->
 
 
 def _preferred_cuts(ids: np.ndarray, ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[list[int], list[float]]:
-    """Document ends (free) and well-spaced sentence ends, in order, with their prices."""
+    """Document ends (free) and sentence ends, in order, with their prices."""
     sentences = np.flatnonzero(ends_sentence[ids]) + 1
-    # One sentence end for each stretch of CUT_SPACING ids.
-    sentences = sentences[np.unique(sentences // CUT_SPACING, return_index=True)[1]]
     places = np.union1d(sentences, ends)
     prices = np.full(len(places), SENTENCE_CUT)
     prices[np.searchsorted(places, ends)] = 0.0

@@ -71,8 +71,9 @@ class QualityModel:
     def scores(self, column: pa.Array) -> np.ndarray:
         """Probability of good quality for every text; a text without words gets the bias alone."""
         index, at = features(column)
-        sums = np.concatenate([[0.0], np.cumsum(self.weights[index])])
-        margin = self.bias + (sums[at[1:]] - sums[at[:-1]]) / np.maximum(np.diff(at), 1)
+        # Every text is summed by itself, in 64-bit numbers, so that its neighbours do not change its score.
+        sums = np.bincount(np.repeat(np.arange(len(column)), np.diff(at)), self.weights[index], len(column))
+        margin = self.bias + sums / np.maximum(np.diff(at), 1)
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 

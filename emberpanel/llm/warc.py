@@ -145,10 +145,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     size = F.octet_length("value")
     length = F.octet_length(F.col("head")) + 2 * len(BLANK) + F.col("declared")
     whole = F.col("length") == F.col("size")
+    page = lambda name: F.regexp_extract(_header(F.col("head"), name), rf"{RECORD_ID}(-?\d+)", 1).try_cast("long")
     scanned = work.save(
         _fragments(spark, folder).withColumn("size", size).withColumn("head", field["head"])
         .withColumn("declared", field["declared"]).withColumn("length", length).withColumn("body", field["body"])
-        .select("file", "part", "place", "size", "length", F.when(F.length("head") < 100_000, F.col("head")).alias("head"),
+        .select("file", "part", "place", "size", "length", _header(F.col("head"), "WARC-Type").alias("record_type"),
+                page("WARC-Record-ID").alias("page_id"), page("WARC-Refers-To").alias("refers_to"),
+                F.regexp_extract(_header(F.col("head"), "WARC-Payload-Digest"), "sha1:(.*)", 1).alias("declared_digest"),
                 F.when(whole, F.sha1(_payload(F.col("body"), F.col("declared")))).alias("digest"),
                 F.when(whole, F.octet_length(_payload(F.col("body"), F.col("declared")))).alias("bytes"),
                 F.when(whole, _header(F.substring_index(F.col("body").cast("string"), BLANK, 1), "Content-Length")
@@ -172,12 +175,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ) if not cut.isEmpty() else cut.select("file", F.col("start").alias("at"), F.lit(None).cast("string").alias("joined_digest"),
                                            F.lit(None).cast("int").alias("joined_bytes"))
     revisit = F.col("record_type") == "revisit"
-    page = lambda name: F.regexp_extract(_header(F.col("head"), name), rf"{RECORD_ID}(-?\d+)", 1).try_cast("long")
     return (
-        records.join(pieces, ["file", "at"], "left").withColumn("record_type", _header(F.col("head"), "WARC-Type"))
-        .select(page("WARC-Record-ID").alias("page_id"), "record_type", page("WARC-Refers-To").alias("refers_to"),
+        records.join(pieces, ["file", "at"], "left")
+        .select("page_id", "record_type", "refers_to",
                 F.when(revisit, F.col("http_length")).otherwise(F.coalesce("joined_bytes", "bytes").cast("long")).alias("payload_bytes"),
-                F.when(revisit, F.regexp_extract(_header(F.col("head"), "WARC-Payload-Digest"), "sha1:(.*)", 1))
+                F.when(revisit, F.col("declared_digest"))
                 .otherwise(F.coalesce("joined_digest", "digest")).alias("payload_digest"))
     )
 

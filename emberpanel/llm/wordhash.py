@@ -73,6 +73,8 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
             end = min(max(end, row + 1), row + max_rows, batch.num_rows)
             yield batch.slice(row, end - row)
             row = end
+    # Python workers outlive their tasks; what this one no longer needs goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

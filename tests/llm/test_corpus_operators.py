@@ -1,9 +1,12 @@
 """Corpus operators on small made-up rows: brute force where the result is exact, held-out accuracy where it is learned."""
 
 import hashlib
+import math
 import random
 import re
+import time
 
+import numpy as np
 import pyarrow as pa
 
 from emberpanel.llm import boilerplate, contamination, copies, licenses, maintext, quality, wordhash
@@ -192,6 +195,23 @@ def test_sections_of_one_text_stay_together():
     assert "Notes Short. Shorter. Part" in maintext.main_text(apart)
 
 
+def test_names_do_not_remove_the_article():
+    """Made-up pages whose article lies in, or has, parts that are named like page furniture."""
+    text = "One long sentence of the article, with more than a few words in it. " * 8
+    pages = [
+        f"<div class='layout with-sidebar'><article><p>{text}</p></article><div class=sidebar>Tags</div></div>",
+        f"<div class='page no-ads'><main><p>{text}</p></main></div>",
+        f"<form id=aspnetForm><div><p>{text}</p></div></form>",
+        f"<article><p>{text[:272]}</p><section class=related-work><p>{text[272:]}</p></section><div class=related><a href=/x>Also read this</a></div></article>"]
+    assert [maintext.main_text(PAGE % page).split() for page in pages] == [text.split()] * 4
+
+
+def test_deep_nesting_takes_seconds():
+    start = time.monotonic()
+    assert maintext.main_text("<div>" * 100_000 + "deep") == "deep"
+    assert time.monotonic() - start < 20
+
+
 def test_main_text_table(spark):
     pages = spark.createDataFrame([(1, "u", "<article>é x</article>", "k"), (2, None, None, "k")],
                                   "page_id long, url string, html string, text string")
@@ -202,6 +222,18 @@ def test_main_text_table(spark):
 # Quality
 
 
+def test_texts_score_alone_as_in_company():
+    texts = [f"Some words {i} of text, {'and more ' * (i % 40)}" for i in range(400)] + ["", None]
+    weights = np.random.default_rng(2).normal(size=quality.BUCKETS).astype(np.float32) * 20
+    model = quality.QualityModel(weights, 0.1)
+    together = model.scores(pa.array(texts))
+    for text, score in zip(texts, together):
+        index, _ = quality.features(pa.array([text], pa.string()))
+        plain = 0.1 + sum(float(weights[i]) for i in index) / max(1, len(index))
+        assert model.scores(pa.array([text], pa.string()))[0] == score
+        assert abs(score - 1 / (1 + math.exp(-plain))) < 1e-12
+
+
 def test_quality_on_held_out_texts(spark):
     # Made-up texts: plain sentences against shouting, repeats and symbol noise.
     rnd = random.Random(6)

@@ -32,6 +32,7 @@ def test_round_trip(spark):
     rows += [(200, None, None, None), (201, "", "", None), (202, "u", "same\n" * 300, None), (203, "u\r\nv", "same\n" * 300, None),
              (204, "u", "same\n" * 300, None), (205, "u", fake, None), (206, "u", fake * 40, None), (207, "u", far + "x", None),
              (208, "u", "WARC/1.1\r\n", None), (209, "u", "a\r\n\r\nWARC/1.1\r\nb" * 9 + fake, None), (210, "u", fake * 40, None)]
+    rows += [(211, "data:" + "x" * 200_000, "same\n" * 300, None), (212, "y" * 200_000, "own", None)]
     round_trip(spark, rows)
     round_trip(spark, rows, partitions=1)
 
