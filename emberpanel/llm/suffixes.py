@@ -10,7 +10,8 @@ A corpus is too large for one suffix array, so only strings that can match are s
 1. Every window of ``length`` bytes names one anchor, the ``GRAM`` bytes in it with the smallest hash. Equal windows
    name equal anchors. Anchors that only one document has are dropped.
 2. A run of windows with one shared anchor is cut out as a stretch. Each task builds the suffix array of its own
-   stretches first and sends on only what no smaller document of the task holds, and that once per document.
+   stretches first and sends on only what no smaller document of the task holds, and that once per document. The
+   anchor's own bytes stay behind, as its hash stands for them.
 3. Stretches meet by anchor, and suffix arrays over them settle the rest.
 
 So a passage in a third of all documents puts a few rows per task on one anchor, not one per document.
@@ -29,6 +30,10 @@ from emberpanel.llm import wordhash as wh
 
 GRAM = 20
 BLOCK = 1 << 16
+# Text bytes among which a task looks for matches before it sends anything on.
+OWN_BYTES = 6_000_000
+# 48 bits of a hash tell anchors apart; half a word finds a document's own ones again.
+KEY_BITS, HALF = np.uint64(0xFFFFFFFFFFFF), np.uint64(0xFFFFFFFF)
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -52,7 +57,7 @@ def window_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
             width *= 2
         least = np.minimum(least[:n], least[span - width : span - width + n])
         at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        place[low : low + n], key[low : low + n] = at + low, hashes[at]
+        place[low : low + n], key[low : low + n] = at + low, hashes[at] & KEY_BITS
     return place, key
 
 
@@ -113,22 +118,22 @@ def _runs(starts: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first, np.diff(np.append(first, len(starts)))
 
 
-def _own_keys(rows: np.ndarray, places: np.ndarray, mark: np.ndarray) -> np.ndarray:
-    """Keys that hardly any other row has, for rows that need no partner."""
-    return wh.mix(wh.mix(mark[rows].astype(np.uint64)) + places.astype(np.uint64))
+def _own_keys(ids: np.ndarray) -> np.ndarray:
+    """One key per document, for rows that need no partner."""
+    return wh.mix(wh.mix(ids.astype(np.uint64)))
 
 
 def _anchor_rows(length: int):
     """Each document's anchors. ``known`` is the anchor where another document of the slice is seen to have it."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in wh.slices(batches):
+        for part in wh.slices(batches, max_bytes=OWN_BYTES):
             data, at = wh.text_buffer(part.column("text"))
             starts, text = _windows(at, length)
             place, key = window_anchors(data, length)
             place, key = place[starts], key[starts]
             first, _ = _runs(starts, place, text)
             key, text = key[first], text[first]
-            ids, mark = (part.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "mark"))
+            ids = part.column("doc_id").to_numpy(zero_copy_only=False)
             order = np.lexsort((text, ids[text], key))
             key, text = key[order], text[order]
             new_key = np.ones(len(key), bool)
@@ -140,10 +145,11 @@ def _anchor_rows(length: int):
             high = ids[text[np.append(np.flatnonzero(new_key)[1:], len(key)) - 1]] if len(key) else low
             key, text, group = key[new_row], text[new_row], group[new_row]
             shared, later = (low != high)[group], ids[text] != low[group]
-            sent = np.where(later, _own_keys(text, key, mark), key)
+            sent = np.where(later, _own_keys(ids[text]), key)
+            order = np.argsort(text, kind="stable")  # rows of one document lie together and compress well
             yield pa.record_batch(
-                [pa.array(sent.view(np.int64)), pa.array(key.view(np.int64), mask=~shared), pa.array(ids[text]), pa.array(mark[text])],
-                ["key", "known", "doc_id", "mark"])
+                [pa.array(sent[order].view(np.int64)), pa.array(key[order].view(np.int64), mask=~shared[order]), pa.array(ids[text[order]])],
+                ["key", "known", "doc_id"])
 
     return rows
 
@@ -151,7 +157,7 @@ def _anchor_rows(length: int):
 def _stretch_rows(length: int):
     """Stretches of windows around shared anchors, and runs of windows already settled (without ``bytes``)."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in wh.slices(batches):
+        for part in wh.slices(batches, max_bytes=OWN_BYTES):
             part = part.filter(part.column("keys").is_valid())
             if not part.num_rows:
                 continue
@@ -162,9 +168,10 @@ def _stretch_rows(length: int):
             place, key = place[starts], key[starts]
             shared = part.column("keys")
             holder = np.repeat(np.arange(part.num_rows), shared.value_lengths().to_numpy(zero_copy_only=False))
-            shared = shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            shared = shared.flatten().to_numpy(zero_copy_only=False).astype(np.uint64) & HALF
             first, size = _runs(starts, place, text)
-            take = np.isin(wh.mix(key[first] + text[first].astype(np.uint64)), wh.mix(shared + holder.astype(np.uint64)))
+            own = (key[first] & HALF) | (text[first].astype(np.uint64) << np.uint64(32))
+            take = np.isin(own, shared | (holder.astype(np.uint64) << np.uint64(32)))
             take = np.repeat(take, size)
             starts, text, place, key = starts[take], text[take], place[take], key[take]
             factor, again = longest_previous_factors(data, starts, ids[text], text, length)
@@ -172,22 +179,24 @@ def _stretch_rows(length: int):
             done = factor > 0
             first, size = _runs(starts[done], text[done])
             owner, begin = text[done][first], starts[done][first]
-            yield _spans(_own_keys(owner, begin, mark), ids[owner], mark[owner], begin - at[owner], size)
+            yield _spans(_own_keys(ids[owner]), ids[owner], mark[owner], begin - at[owner], size)
             go = ~done & ~again
             first, size = _runs(starts[go], text[go], place[go])
             owner, begin = text[go][first], starts[go][first]
-            raw = data.tobytes()
-            strings = [raw[a:b] for a, b in zip(begin.tolist(), (begin + size + length - 1).tolist())]
-            yield _spans(key[go][first], ids[owner], mark[owner], begin - at[owner], size, strings)
+            raw, anchor = data.tobytes(), place[go][first]
+            strings = [raw[a:p] + raw[p + GRAM : b] for a, p, b in
+                       zip(begin.tolist(), anchor.tolist(), (begin + size + length - 1).tolist())]
+            yield _spans(key[go][first], ids[owner], mark[owner], begin - at[owner], size, anchor - begin, strings)
 
     return rows
 
 
-def _spans(key, ids, mark, place, size, strings=None) -> pa.RecordBatch:
+def _spans(key, ids, mark, place, size, before=None, strings=None) -> pa.RecordBatch:
+    before = pa.nulls(len(key), pa.int32()) if before is None else pa.array(before, pa.int32())
     strings = pa.nulls(len(key), pa.binary()) if strings is None else pa.array(strings, pa.binary())
     return pa.record_batch(
-        [pa.array(key.view(np.int64)), pa.array(ids, pa.int64()), pa.array(mark, pa.int64()), pa.array(place, pa.int32()),
-         pa.array(size, pa.int32()), strings], ["key", "doc_id", "mark", "place", "size", "bytes"])
+        [pa.array(key.view(np.int64)), pa.array(ids, pa.int64()), pa.array(mark, pa.int32()), pa.array(place, pa.int32()),
+         pa.array(size, pa.int32()), before, strings], ["key", "doc_id", "mark", "place", "size", "before", "bytes"])
 
 
 def _whole_keys(batches: Iterable[pa.RecordBatch], most: int = wh.SLICE_BYTES) -> Iterator[pa.Table]:
@@ -223,7 +232,9 @@ def _settled_rows(length: int):
             if not table.num_rows:
                 continue
             ids, mark, place = (table.column(c).to_numpy() for c in columns[:3])
-            strings = table.column("bytes").to_pylist()
+            stand_in = [(key.to_bytes(8, "little", signed=True) * 3)[:GRAM] for key in table.column("key").to_pylist()]
+            strings = [s[:n] + gram + s[n:] for s, n, gram in
+                       zip(table.column("bytes").to_pylist(), table.column("before").to_pylist(), stand_in)]
             data = np.frombuffer(b"".join(strings), np.uint8)
             at = np.concatenate([[0], np.cumsum([len(s) for s in strings])])
             starts, text = _windows(at, length)
@@ -245,7 +256,9 @@ def _kept_rows(length: int):
             runs = part.column("runs")
             text = np.repeat(np.arange(part.num_rows), runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             runs = runs.flatten()
-            place, size = (runs.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in (0, 1))
+            place, size, mark = (runs.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in range(3))
+            own = mark == part.column("mark").to_numpy(zero_copy_only=False)[text]
+            text, place, size = text[own], place[own], size[own]
             edge = np.zeros(len(data) + 1, np.int64)  # +1 where a run of windows begins, -1 after it
             np.add.at(edge, at[text] + place, 1)
             np.add.at(edge, at[text] + place + size, -1)
@@ -286,25 +299,26 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM} bytes")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.withColumn("mark", F.xxhash64("doc_id", "text"))  # tells rows that repeat an id apart
+    docs = docs.withColumn("mark", F.hash("text"))  # tells rows that repeat an id apart
 
     anchors = docs.where(F.col("doc_id").isNotNull()).mapInArrow(
-        _anchor_rows(length), "key long, known long, doc_id long, mark long")
+        _anchor_rows(length), "key long, known long, doc_id long")
     same = Window.partitionBy("key")
     shared = (
         anchors.withColumns({"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
         .where(F.col("known").isNotNull() | (F.col("first") != F.col("last")))
-        .groupBy("doc_id", "mark").agg(F.collect_set(F.coalesce("known", "key")).alias("keys"))
+        # Half of each hash is enough to find a document's own anchors again.
+        .groupBy("doc_id").agg(F.collect_set(F.shiftright(F.shiftleft(F.coalesce("known", "key"), 32), 32).cast("int")).alias("keys"))
     )
     # Both joins below read the documents through one and the same exchange.
     runs = (
-        docs.join(shared, ["doc_id", "mark"], "left")
-        .mapInArrow(_stretch_rows(length), "key long, doc_id long, mark long, place int, size int, bytes binary")
+        docs.join(shared, "doc_id", "left")
+        .mapInArrow(_stretch_rows(length), "key long, doc_id long, mark int, place int, size int, before int, bytes binary")
         .repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_settled_rows(length), "doc_id long, mark long, place int, size int")
-        .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("place", "size")).alias("runs"))
+        .mapInArrow(_settled_rows(length), "doc_id long, mark int, place int, size int")
+        .groupBy("doc_id").agg(F.collect_list(F.struct("place", "size", "mark")).alias("runs"))
     )
-    return docs.join(runs, ["doc_id", "mark"], "left").mapInArrow(
+    return docs.join(runs, "doc_id", "left").mapInArrow(
         _kept_rows(length), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
