@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,62 +50,72 @@ def _gbt(rounds: int, depth: int, step: float, subsample: float, features: str,
         stepSize=step, subsamplingRate=subsample, featureSubsetStrategy=features, seed=seed, maxBins=64)
 
 
-def prefix_average_precision(model, scored: DataFrame) -> DataFrame:
-    """rounds, ap: validation average precision of the first ``rounds`` trees, for every prefix.
+def fit_rounds(train: DataFrame, rounds: int = 40, depth: int = 5, step: float = 0.05, subsample: float = 0.8,
+               features: str = "0.8", seed: int = SEED) -> PipelineModel:
+    """Boosted trees with positives weighted by neg/pos, grown for all ``rounds``."""
+    data = _spread(assembler().transform(train.withColumn("w", positive_weight(train)))).cache()
+    try:
+        return PipelineModel(stages=[assembler(), _gbt(rounds, depth, step, subsample, features, seed).fit(data)])
+    finally:
+        data.unpersist()
+
+
+def average_precision_by_round(boosted: PipelineModel, rows: DataFrame, buckets: int = 64) -> DataFrame:
+    """round, ap: step-sum average precision on ``rows`` (with ``y``) of the scores after each round.
 
-    Each tree's prediction is one column; the cumulative weighted sums are the prefix
-    margins (the probability is monotone in the margin, so ranking by margin is exact).
+    A row's margin after a round is the running sum of its trees' weighted predictions, from which the score follows.
+    Scores are ranked within buckets of similar size per round, so that no task sorts all rows of a round.
     """
-    trees, weights = model.trees, model.treeWeights
-    df = scored
-    cols = []
-    for i, tree in enumerate(trees):
-        name = f"_t{i}"
-        df = tree.setFeaturesCol("features").setPredictionCol(name).transform(df)
-        cols.append(F.col(name) * F.lit(float(weights[i])))
-    margins = []
-    acc = None
-    for i, c in enumerate(cols):
-        acc = c if acc is None else acc + c
-        margins.append(F.struct(F.lit(i + 1).alias("rounds"), acc.alias("margin")))
-    long = df.select("y", F.explode(F.array(*margins)).alias("m")).select("y", "m.rounds", "m.margin")
-    per_score = long.groupBy("rounds", "margin").agg(
+    booster = boosted.stages[-1]
+    df, margin, scores = boosted.stages[0].transform(rows), F.lit(0.0), []
+    for i, (tree, weight) in enumerate(zip(booster.trees, booster.treeWeights), 1):
+        df = tree.setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(df)
+        margin = margin + F.col(f"_t{i}") * float(weight)
+        scores.append(F.struct(F.lit(i).alias("round"), (1 / (1 + F.exp(-2 * margin))).alias("score")))
+    counts = df.select("y", F.explode(F.array(*scores)).alias("s")).groupBy("s.round", "s.score").agg(
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
-    down = Window.partitionBy("rounds").orderBy(F.col("margin").desc())
-    pts = per_score.select(
-        "rounds", "pos", F.sum("pos").over(down).alias("tp"), F.sum("neg").over(down).alias("fp"),
-        F.sum("pos").over(Window.partitionBy("rounds")).alias("P"))
-    return pts.groupBy("rounds").agg(
-        F.when(F.first("P") > 0, F.sum(F.col("pos") / F.col("P") * F.col("tp") / (F.col("tp") + F.col("fp"))))
-        .alias("ap"))
-
-
-def fit_boosted(train: DataFrame, validation: DataFrame, rounds: int = 40, depth: int = 5, step: float = 0.05,
-                subsample: float = 0.8, features: str = "0.8", patience: int = 30, seed: int = SEED):
-    """Boosted trees with positives weighted by neg/pos, stopped on validation PR area.
-
-    Training runs up to ``rounds``; the kept model is the prefix with the best validation
-    average precision, as long as training would have reached it before ``patience``
-    rounds without gain. Spark seeds round m with seed + m, so refitting with the kept
-    number of rounds rebuilds exactly that prefix. Returns (pipeline, kept rounds).
+    edges = counts.groupBy("round").agg(F.percentile_approx("score", [i / buckets for i in range(1, buckets)], 1_000).alias("edges"))
+    counts = counts.join(F.broadcast(edges), "round").select(  # one row per round
+        "round", "score", "pos", "neg", F.size(F.filter("edges", lambda e: e < F.col("score"))).alias("bucket"))
+    above = Window.partitionBy("round").orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    of_round = Window.partitionBy("round")
+    totals = counts.groupBy("round", "bucket").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).select(
+        "round", "bucket", F.coalesce(F.sum("p").over(above), F.lit(0)).alias("pos_above"),
+        F.coalesce(F.sum("n").over(above), F.lit(0)).alias("neg_above"), F.sum("p").over(of_round).alias("positives"))
+    down = Window.partitionBy("round", "bucket").orderBy(F.col("score").desc())
+    tp, fp = F.sum("pos").over(down) + F.col("pos_above"), F.sum("neg").over(down) + F.col("neg_above")
+    points = counts.join(F.broadcast(totals), ["round", "bucket"]).select(  # one row per round and bucket
+        "round", F.try_divide("pos", "positives").alias("recall_gain"), (tp / (tp + fp)).alias("precision"))
+    return points.groupBy("round").agg(F.sum(F.col("recall_gain") * F.col("precision")).alias("ap"))
+
+
+def boosting_history(boosted: PipelineModel, train: DataFrame, validation: DataFrame, patience: int = 30) -> DataFrame:
+    """round, train_ap, validation_ap, gain, kept: how boosting went, up to ``patience`` rounds in a row without gain.
+
+    A round gains when its validation area is above that of every earlier one; the first always does. Rounds up to the last gain are kept.
     """
-    w = positive_weight(train)
-    data = _spread(assembler().transform(train.withColumn("w", w))).cache()
-    full = _gbt(rounds, depth, step, subsample, features, seed).fit(data)
-    val = assembler().transform(validation)
-    aps = sorted((r["rounds"], r["ap"]) for r in prefix_average_precision(full, val).collect())
-    best_round, best_ap, since = 0, None, 0
-    for r, ap in aps:
-        if ap is not None and (best_ap is None or ap > best_ap):
-            best_round, best_ap, since = r, ap, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
-    kept = best_round or rounds
-    model = full if kept == rounds else _gbt(kept, depth, step, subsample, features, seed).fit(data)
-    data.unpersist()
-    return PipelineModel(stages=[assembler(), model]), kept
+    areas = average_precision_by_round(boosted, train).withColumnRenamed("ap", "train_ap").join(
+        average_precision_by_round(boosted, validation).withColumnRenamed("ap", "validation_ap"), "round")
+    in_order = Window.orderBy("round")  # a row per round
+    best = F.max("validation_ap").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gained = areas.withColumn("gain", (F.col("round") == 1) | F.coalesce(F.col("validation_ap") > best, F.lit(False)))
+    idle = F.col("round") - F.max(F.when(F.col("gain"), F.col("round"))).over(in_order)
+    ended = F.max(F.col("idle") >= patience).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    grown = gained.withColumn("idle", idle).withColumn("ended", F.coalesce(ended, F.lit(False))).where(~F.col("ended"))
+    last = F.max(F.when(F.col("gain"), F.col("round"))).over(Window.partitionBy())
+    return grown.select("round", "train_ap", "validation_ap", "gain", (F.col("round") <= last).alias("kept"))
+
+
+def first_rounds(boosted: PipelineModel, rounds: int) -> PipelineModel:
+    """The same model without the trees after the first ``rounds``; nothing is fitted again."""
+    full = boosted.stages[-1]
+    sc = SparkContext._active_spark_context
+    tree = sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    trees, weights = sc._gateway.new_array(tree, rounds), sc._gateway.new_array(sc._jvm.double, rounds)
+    for i, (one, weight) in enumerate(zip(full._call_java("trees")[:rounds], full.treeWeights[:rounds])):
+        trees[i], weights[i] = one, float(weight)
+    made = sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(full.uid, trees, weights)
+    return PipelineModel(stages=[boosted.stages[0], GBTClassificationModel(made).setFeaturesCol("features")])
 
 
 def fit_boosted_plain(train: DataFrame, rounds: int = 300, depth: int = 5, seed: int = SEED) -> PipelineModel:

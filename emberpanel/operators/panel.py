@@ -6,7 +6,6 @@ single exchange and sort whatever the number of feature columns.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 from emberpanel.config import CLIMATE_VARIABLES, TRAIN_END
 from emberpanel.sources.detections import month_start
 
-log = logging.getLogger(__name__)
-
 PANEL_COLUMNS = (
     "unit_id", "name", "data", *CLIMATE_VARIABLES,
     "focos", "focos_lag1", "focos_lag2", "focos_lag3", "focos_media3m",
@@ -92,19 +89,25 @@ def _missing(df: DataFrame, name: str) -> Column:
     return F.col(name).isNull()
 
 
-def drop_incomplete(features: DataFrame, report: bool = True) -> DataFrame:
-    """Drop rows with any NULL (or NaN) column, logging how many went and their share.
+def panel_losses(features: DataFrame) -> DataFrame:
+    """What the drop of incomplete rows costs, one row per column of ``features`` (before the drop).
 
-    The report is one aggregate pass over the panel, not a count before and after.
+    field, null_rows, only_cause (no other column is missing), first_rows (among the unit's first three months, whose
+    lags cannot be complete), and over all rows: rows, removed, pct_removed. One pass; each row names its missing columns.
     """
-    if report:
-        any_missing = F.lit(False)
-        for name in features.columns:
-            any_missing = any_missing | _missing(features, name)
-        row = features.agg(F.count(F.lit(1)).alias("n"), F.count_if(any_missing).alias("removed")).first()
-        pct = 100.0 * row["removed"] / row["n"] if row["n"] else 0.0
-        log.info("NULL drop removed %d of %d rows (%.1f%%)", row["removed"], row["n"], pct)
-    return features.na.drop()
+    missing = F.filter(F.array(*[F.when(_missing(features, c), F.lit(c)) for c in features.columns]), lambda c: c.isNotNull())
+    early = F.col("focos_lag3").isNull()  # counts themselves are never missing
+    kinds = features.select(missing.alias("missing"), early.alias("early")).groupBy("missing", "early").agg(F.count("*").alias("n"))
+    totals = kinds.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                       F.coalesce(F.sum(F.when(F.size("missing") > 0, F.col("n"))), F.lit(0)).alias("removed"))
+    per_field = kinds.select(F.explode("missing").alias("field"), (F.size("missing") == 1).alias("only"), "early", "n").groupBy("field").agg(
+        F.sum("n").alias("null_rows"), F.sum(F.when(F.col("only"), F.col("n"))).alias("only_cause"),
+        F.sum(F.when(F.col("early"), F.col("n"))).alias("first_rows"))
+    fields = totals.select(F.explode(F.array(*map(F.lit, features.columns))).alias("field"), "rows", "removed")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return fields.join(per_field, "field", "left").select(
+        "field", count("null_rows"), count("only_cause"), count("first_rows"), "rows", "removed",
+        F.coalesce(F.try_divide(100.0 * F.col("removed"), F.col("rows")), F.lit(0.0)).alias("pct_removed"))
 
 
 def unit_thresholds(panel: DataFrame, q: float = 0.75, cutoff: str = TRAIN_END) -> DataFrame:

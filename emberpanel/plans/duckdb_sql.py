@@ -140,7 +140,7 @@ base AS (
 
 
 def feature_panel_cte(source: str = "base", cutoff: str = "2023-01-01", q: float = 0.75) -> str:
-    """Feature panel over ``source`` (rows with any NULL dropped), as CTE ``panel``."""
+    """Feature panel over ``source`` as CTE ``panel``; ``all_rows`` also has the rows with NULLs that it drops."""
     return f"""
 lagged AS (
   SELECT unit_id, name, data, T2M, T2M_MAX, PRECTOTCORR, RH2M, WS2M, ALLSKY_SFC_SW_DWN, focos,
@@ -157,9 +157,11 @@ lagged AS (
   FROM {source}
   WINDOW w AS (PARTITION BY unit_id ORDER BY data)
 ),
+all_rows AS (
+  SELECT * EXCLUDE (next_focos), CAST(coalesce(next_focos > threshold_mun, false) AS INT) AS target FROM lagged
+),
 panel AS (
-  SELECT * EXCLUDE (next_focos, target_flag), CAST(target_flag AS INT) AS target FROM (
-    SELECT *, coalesce(next_focos > threshold_mun, false) AS target_flag FROM lagged)
+  SELECT * FROM all_rows
   WHERE unit_id IS NOT NULL AND name IS NOT NULL AND data IS NOT NULL
     AND T2M IS NOT NULL AND T2M_MAX IS NOT NULL AND PRECTOTCORR IS NOT NULL AND RH2M IS NOT NULL
     AND WS2M IS NOT NULL AND ALLSKY_SFC_SW_DWN IS NOT NULL AND focos_lag3 IS NOT NULL

@@ -48,11 +48,24 @@ def random_forest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
                        _inputs(data_dir))
 
 
-def boosted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+def boosting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall area of the boosted trees after each round, and which rounds the model keeps (a stage)."""
+    rows = model_rows(spark, data_dir)
+    return stage(spark, "boosting_history", lambda: trees.boosting_history(
+        boosted_rounds(spark, data_dir), rows.where(in_split("train")), rows.where(in_split("validation"))), _inputs(data_dir))
+
+
+def boosted_rounds(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The boosted trees of all rounds, before any are dropped."""
     rows = model_rows(spark, data_dir)
+    return model_stage(spark, "boosted_rounds", lambda: trees.fit_rounds(rows.where(in_split("train"))), _inputs(data_dir))
+
 
+def boosted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The boosted trees up to the last round that raised the validation area."""
     def fit() -> PipelineModel:
-        return trees.fit_boosted(rows.where(in_split("train")), rows.where(in_split("validation")))[0]
+        kept = boosting_history(spark, data_dir).where("kept").count()
+        return trees.first_rounds(boosted_rounds(spark, data_dir), kept)
 
     return model_stage(spark, "boosted_trees", fit, _inputs(data_dir))
 

@@ -11,6 +11,7 @@ from emberpanel.operators.panel import PANEL_COLUMNS, unit_thresholds as thresho
 from emberpanel.plans import staged
 from emberpanel.plans.duckdb_sql import (BASE_PANEL, CLEAN, CLIMATE, FEATURES, LOCATED, PANEL_PREFIX,
                                          feature_panel_cte, with_ctes)
+from emberpanel.sources.files import land_source_files
 
 
 def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,15 @@ def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.features(spark, data_dir, report=True).select(*PANEL_COLUMNS)
 
 
+def panel_from_files(spark: SparkSession, source_dir: str, states: DataFrame, work_dir: str) -> DataFrame:
+    """The feature panel from the sources' own files (see :func:`emberpanel.sources.files.land_source_files`).
+
+    ``work_dir`` keeps the progress of the climate collection, so a stopped run goes on where it was.
+    """
+    landed, _ = land_source_files(spark, source_dir, states, work_dir)
+    return feature_panel(spark, landed)
+
+
 FEATURE_PANEL_SQL = PANEL_PREFIX + "\nSELECT * FROM panel"
 
 
@@ -46,6 +56,22 @@ base AS (
 )""", feature_panel_cte()) + "\nSELECT * FROM panel"
 
 
+def panel_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many panel rows each column's missing values cost, to repair data gaps before training."""
+    return staged.losses(spark, data_dir)
+
+
+PANEL_LOSS_REPORT_SQL = PANEL_PREFIX + r""",
+places AS (SELECT row_number() OVER () AS place, row_number() OVER (PARTITION BY unit_id ORDER BY data) <= 3 AS early, * FROM all_rows),
+gaps AS (SELECT place AS row_place, early AS row_early, COLUMNS('(.*)') IS NULL AS '\1' FROM places),
+fields AS (UNPIVOT gaps ON COLUMNS(* EXCLUDE (row_place, row_early, place, early)) INTO NAME field VALUE missing),
+causes AS (SELECT *, count(*) FILTER (WHERE missing) OVER (PARTITION BY row_place) AS n FROM fields)
+SELECT field, count(*) FILTER (WHERE missing) AS null_rows, count(*) FILTER (WHERE missing AND n = 1) AS only_cause,
+       count(*) FILTER (WHERE missing AND row_early) AS first_rows, count(*) AS rows, count(*) FILTER (WHERE n > 0) AS removed,
+       100.0 * count(*) FILTER (WHERE n > 0) / count(*) AS pct_removed
+FROM causes GROUP BY field"""
+
+
 def unit_thresholds(spark: SparkSession, data_dir: str, q: float = 0.75, cutoff: str = TRAIN_END) -> DataFrame:
     """Per unit: training months and the q quantile of their monthly counts (1.0 without any)."""
     return thresholds_of(staged.base_panel(spark, data_dir), q, cutoff)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberpanel.config import TRAIN_END
-from emberpanel.operators.panel import add_features, drop_incomplete, joined_panel, month_spine, monthly_counts
+from emberpanel.operators.panel import add_features, joined_panel, month_spine, monthly_counts, panel_losses
 from emberpanel.operators.spatial import DEFAULT_CELL, points_in_units, tile_index
 from emberpanel.sources.boundaries import feature_errors, parse_features, unit_table
 from emberpanel.sources.climate import climate_rows, latest_months
@@ -22,6 +22,9 @@ from emberpanel.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
+# Landed tables that the feature panel depends on.
+PANEL_TABLES = ("climate_responses", "detections", "boundaries", "states")
+
 
 def _inputs(data_dir: str, *tables: str) -> list[str]:
     return [table_path(data_dir, t) for t in tables]
@@ -68,17 +71,20 @@ def clean(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame
         return clean_detections(raw)
     staged = stage(spark, "clean_detections", build, _inputs(data_dir, "detections"))
     if report:
-        raw = raw_detections(spark, data_dir)
-        row = raw.agg(
-            F.count(F.lit(1)).alias("landed"),
-            F.count_if(confident()).alias("confident"),
-            F.count_if(confident() & in_box()).alias("in_box"),
-        ).first()
-        log.info("detections: landed %d, confident %d, in box %d, distinct %d",
-                 row["landed"], row["confident"], row["in_box"], staged.count())
+        row = cleaning_counts(spark, data_dir).first()
+        log.warning("detections: %d landed, %d confident, %d of them in the box, %d distinct", row.landed, row.confident, row.in_box, row.distinct)
     return staged
 
 
+def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """landed, confident, in_box, distinct: detections left after each cleaning step (a stage of one row)."""
+    def build() -> DataFrame:
+        kept = raw_detections(spark, data_dir).agg(
+            F.count(F.lit(1)).alias("landed"), F.count_if(confident()).alias("confident"), F.count_if(confident() & in_box()).alias("in_box"))
+        return kept.withColumn("distinct", F.lit(clean(spark, data_dir).count()))
+    return stage(spark, "cleaning_counts", build, _inputs(data_dir, "detections"))
+
+
 def tiles(spark: SparkSession, data_dir: str, cell: float = DEFAULT_CELL) -> DataFrame:
     """Tile index stage of the units for the point-in-polygon join."""
     return stage(spark, "unit_tiles", lambda: tile_index(units(spark, data_dir), cell),
@@ -104,15 +110,28 @@ def base_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined_panel(climate(spark, data_dir), counts(spark, data_dir))
 
 
-def features(spark: SparkSession, data_dir: str, q: float = 0.75, cutoff: str = TRAIN_END,
-             spine: bool = False, report: bool = False) -> DataFrame:
-    """Feature panel stage (rows with any NULL dropped); ``spine`` fills missing months first."""
+def panel_rows(spark: SparkSession, data_dir: str, q: float = 0.75, cutoff: str = TRAIN_END, spine: bool = False) -> DataFrame:
+    """All panel rows with their features, incomplete ones included (a stage); ``spine`` fills missing months first."""
     def build() -> DataFrame:
         climate_df = climate(spark, data_dir)
         if spine:
             climate_df = month_spine(climate_df)
-        full = add_features(joined_panel(climate_df, counts(spark, data_dir)), q=q, cutoff=cutoff)
-        return drop_incomplete(full, report=report)
-    name = "month_spine_panel" if spine else "feature_panel"
-    return stage(spark, name, build, _inputs(data_dir, "climate_responses", "detections", "boundaries", "states"),
-                 {"q": q, "cutoff": cutoff})
+        return add_features(joined_panel(climate_df, counts(spark, data_dir)), q=q, cutoff=cutoff)
+    return stage(spark, "month_spine_rows" if spine else "panel_rows", build, _inputs(data_dir, *PANEL_TABLES), {"q": q, "cutoff": cutoff})
+
+
+def losses(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Rows that the panel loses to missing values, by column: a stage beside the panel, whichever job built that."""
+    name = "month_spine_losses" if options.get("spine") else "panel_losses"
+    return stage(spark, name, lambda: panel_losses(panel_rows(spark, data_dir, **options)), _inputs(data_dir, *PANEL_TABLES),
+                 {k: v for k, v in options.items() if k != "spine"})
+
+
+def features(spark: SparkSession, data_dir: str, report: bool = False, **options) -> DataFrame:
+    """Feature panel: the complete ones of :func:`panel_rows`, with the same ``options``. ``report`` tells how many are lost."""
+    if report:
+        row = losses(spark, data_dir, **options).first()
+        log.warning("feature panel: %d of %d rows removed for missing values (%.1f %%)", row.removed, row.rows, row.pct_removed)
+    name = "month_spine_panel" if options.get("spine") else "feature_panel"
+    return stage(spark, name, lambda: panel_rows(spark, data_dir, **options).na.drop(), _inputs(data_dir, *PANEL_TABLES),
+                 {k: v for k, v in options.items() if k != "spine"})

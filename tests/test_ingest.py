@@ -13,6 +13,7 @@ CASES = [
     (ingest.monthly_detection_counts, ingest.MONTHLY_DETECTION_COUNTS_SQL),
     (ingest.detections_power_capped, ingest.DETECTIONS_POWER_CAPPED_SQL),
     (panel.feature_panel, panel.FEATURE_PANEL_SQL),
+    (panel.panel_loss_report, panel.PANEL_LOSS_REPORT_SQL),
     (panel.month_spine_panel, panel.MONTH_SPINE_PANEL_SQL),
     (panel.unit_thresholds, panel.UNIT_THRESHOLDS_SQL),
     (panel.count_summary, panel.COUNT_SUMMARY_SQL),

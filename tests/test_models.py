@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberpanel.config import FEATURES, MIN_MEAN_AUC
+from emberpanel.ml import trees
 from emberpanel.operators import metrics
 from emberpanel.plans import models
 from emberpanel.plans.duckdb_sql import BASE_PANEL, CLEAN, CLIMATE, LOCATED, PANEL_PREFIX, feature_panel_cte, with_ctes
@@ -142,3 +143,22 @@ def test_whole_run_classes_follow_the_closed_form(spark, sf001):
         assert r["class"] == ("Low", "Moderate", "High", "Critical")[r["class_rank"]]
     _, units = duck_rows(sf001, PANEL_PREFIX + " SELECT count(DISTINCT unit_id) FROM panel")
     assert len(table) == units[0][0]
+
+
+def test_boosting_history(spark, sf001):
+    """Areas by round are those of the model cut there, and the model in use ends at the last gain."""
+    history = {r["round"]: r for r in models.boosting_history(spark, sf001).collect()}
+    assert sorted(history) == list(range(1, len(history) + 1)) and len(history) <= 40
+    best, last = None, 0
+    for i in sorted(history):
+        gain = best is None or history[i].validation_ap > best
+        assert history[i].gain == gain
+        if gain:
+            best, last = history[i].validation_ap, i
+    assert [i for i in sorted(history) if history[i].kept] == list(range(1, last + 1))
+    used = metrics.average_precision(models.boosted_trees_fit(spark, sf001)).first().ap
+    assert abs(used - history[last].validation_ap) < 1e-9
+    full, rows = models.boosted_rounds(spark, sf001), models.model_rows(spark, sf001).where("data < '2023-01-01'")
+    for i in (1, 5):  # after one round, leaves that differ by rounding alone may count as tied or not
+        scored = trees.score(trees.first_rounds(full, i), rows)
+        assert abs(metrics.average_precision(scored).first().ap - history[i].train_ap) < (0.01 if i == 1 else 1e-9)
