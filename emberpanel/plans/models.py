@@ -20,7 +20,7 @@ from emberpanel.ml.extra_trees import forest_scores, grow_forest
 from emberpanel.ml.extra_trees import importances as extra_importances
 from emberpanel.ml.features import class_weights, in_split, labelled
 from emberpanel.ml.store import model_stage, saved_model
-from emberpanel.operators import electre, metrics, splits
+from emberpanel.operators import baselines, electre, metrics, splits
 from emberpanel.operators.panel import add_features
 from emberpanel.operators.splits import class_presence, require_both_classes
 from emberpanel.plans import staged
@@ -270,12 +270,22 @@ def shap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(spark, data_dir).where(in_split("test"))
     margins = model.transform(rows).select(
         "unit_id", "data", vector_to_array("rawPrediction")[1].alias("margin"))
-    phis = attribution(rows, FEATURES, leaves, expected, list(gbt.treeWeights))
+    # Saved, as the values and their summary both read it.
+    phis = WorkTables(spark, "attributions").save(attribution(rows, FEATURES, leaves, expected, list(gbt.treeWeights)), "values")
     summary = phis.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi"))
     return (phis.join(margins, ["unit_id", "data"]).join(F.broadcast(summary), "feature")
             .select("unit_id", "data", "feature", "phi", "base", "margin", "mean_abs_phi"))
 
 
+def baseline_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen model on the test months beside the unit's usual season and its present state, to see what it adds."""
+    panel = staged.features(spark, data_dir)
+    scores = batch_scoring(spark, data_dir).select("unit_id", "data", F.col("score").alias("model"))
+    test = panel.where(F.col("data") >= F.lit(TEST_START).cast("date")).join(scores, ["unit_id", "data"])
+    rows = baselines.with_simple_forecasts(test, panel.where(in_split("train"))).withColumn("y", F.col("target"))
+    return baselines.forecast_skill(WorkTables(spark, "baseline-skill").save(rows.select("mes", "y", *baselines.FORECASTS), "forecasts"))
+
+
 def risk_history(scored: DataFrame, months: int = 3, first: str = TEST_START) -> DataFrame:
     """unit_id, data, months_scored, prob, class, class_rank, change per unit and month from ``first`` on.
 
