@@ -14,6 +14,9 @@ A corpus is too large for one suffix array, so only strings that can match are s
    anchor's own bytes stay behind, as its hash stands for them.
 3. Stretches meet by anchor, and suffix arrays over them settle the rest.
 
+Documents whose whole text a smaller document has are settled before all that: they lose every byte, and what they
+could settle in others, the smaller document settles too.
+
 So a passage in a third of all documents puts a few rows per task on one anchor, not one per document.
 """
 
@@ -127,6 +130,7 @@ def _anchor_rows(length: int):
     """Each document's anchors. ``known`` is the anchor where another document of the slice is seen to have it."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in wh.slices(batches, max_bytes=OWN_BYTES):
+            part = part.filter(part.column("first").is_valid())
             data, at = wh.text_buffer(part.column("text"))
             starts, text = _windows(at, length)
             place, key = window_anchors(data, length)
@@ -275,6 +279,8 @@ def _kept_rows(length: int):
             np.add.at(edge, gone, 1)
             np.add.at(edge, gone + length, -1)
             keep = np.cumsum(edge[:-1]) == 0
+            copy = part.column("doc_id").is_valid().to_numpy(zero_copy_only=False) & part.column("first").is_null().to_numpy(zero_copy_only=False)
+            keep &= ~np.repeat(copy & (np.diff(at) >= length), np.diff(at))
             begins = ~keep
             begins[1:] &= keep[:-1] | np.isin(np.arange(1, len(keep)), at)
             kept, spans = (np.concatenate([[0], np.cumsum(x)]) for x in (keep, begins))
@@ -301,8 +307,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("mark", F.hash("text"))  # tells rows that repeat an id apart
 
-    anchors = docs.where(F.col("doc_id").isNotNull()).mapInArrow(
-        _anchor_rows(length), "key long, known long, doc_id long")
+    # The smallest document of each text. All joins below read the documents through one and the same exchange.
+    firsts = (
+        docs.where(F.col("doc_id").isNotNull()).groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", F.lit(True).alias("first")).distinct()
+    )
+    anchors = docs.join(firsts, "doc_id", "left").mapInArrow(_anchor_rows(length), "key long, known long, doc_id long")
     same = Window.partitionBy("key")
     shared = (
         anchors.withColumns({"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
@@ -310,7 +320,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         # Half of each hash is enough to find a document's own anchors again.
         .groupBy("doc_id").agg(F.collect_set(F.shiftright(F.shiftleft(F.coalesce("known", "key"), 32), 32).cast("int")).alias("keys"))
     )
-    # Both joins below read the documents through one and the same exchange.
     runs = (
         docs.join(shared, "doc_id", "left")
         .mapInArrow(_stretch_rows(length), "key long, doc_id long, mark int, place int, size int, before int, bytes binary")
@@ -318,7 +327,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         .mapInArrow(_settled_rows(length), "doc_id long, mark int, place int, size int")
         .groupBy("doc_id").agg(F.collect_list(F.struct("place", "size", "mark")).alias("runs"))
     )
-    return docs.join(runs, "doc_id", "left").mapInArrow(
+    return docs.join(firsts, "doc_id", "left").join(runs, "doc_id", "left").mapInArrow(
         _kept_rows(length), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

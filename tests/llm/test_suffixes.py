@@ -28,6 +28,7 @@ def test_removal_equals_brute_force(spark, monkeypatch):
     rows = [(i, "".join(draw.choice(passages)[draw.randrange(90) :][: draw.randrange(140)] for _ in range(draw.randrange(8))))
             for i in range(200)]
     rows += [(400, "a" * 3000), (401, "b" + "a" * 700), (402, None), (403, ""), (404, "xy" * 500), (405, "yx" * 300), (406, "é" * 25)]
+    rows += [(500 + i, text) for i, text in rows[:40] + rows[-7:]]  # exact copies
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, keys string").repartition(7)
     got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in suffixes.remove_repeated_bytes(docs).collect()}
     assert got == brute_removal(rows)
