@@ -50,7 +50,7 @@ def unit_edges_sql(parts: str) -> str:
     )
 
 
-def _ring_sums_sql(ring: str) -> str:
+def ring_sums_sql(ring: str) -> str:
     """Signed doubled area and doubled first moments of one ring (shoelace sums)."""
     cross = "(e.x1 * e.y2 - e.x2 * e.y1)"
     return (
@@ -67,7 +67,7 @@ def centroid(parts_col: str = "parts") -> Column:
     direction does not matter; holes (second and later rings of a part) subtract.
     NULL for a shape with no area.
     """
-    ring = _ring_sums_sql("r")
+    ring = ring_sums_sql("r")
     per_ring = (
         f"flatten(transform({parts_col}, p -> transform(filter(p, r -> size(r) >= 2), "
         f"(r, k) -> named_struct('s', IF(k = 0, 1D, -1D), 'sums', {ring}))))"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberpanel.operators import electre
 from emberpanel.operators.graph import connected_components
+from emberpanel.operators.outline import dissolved_rings
 from emberpanel.operators.spatial import undirected_edges
 from emberpanel.plans import staged
 from emberpanel.plans.duckdb_sql import CLEAN, FEATURES, LOCATED, PANEL_PREFIX, with_ctes
@@ -189,6 +190,11 @@ UNIT_OUTER_BOUNDARY_SQL = with_ctes(FEATURES, _UNDIRECTED_SQL.replace("SELECT DI
 SELECT x1, y1, x2, y2 FROM undirected GROUP BY ALL HAVING count(*) = 1"""
 
 
+def dissolved_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed rings around the ground of all units, for the risk map; neighbours' vertices need not agree."""
+    return dissolved_rings(staged.units(spark, data_dir))
+
+
 def counts_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean detections inside units per state and month, with the state's share of the month."""
     counts = staged.counts(spark, data_dir)
