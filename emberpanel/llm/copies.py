@@ -3,12 +3,12 @@
 Rows are combined in three steps, each comparing the texts themselves: within each task (the
 aggregation's map side), then per digest and salt, then over the salts. A text held by a third of
 all rows so reaches the last step as one row per salt. Digests only spread the work and lead each
-row back to its group.
+row back to its group, by digest and salt, so that no task meets all rows of one text there either.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 32
@@ -23,19 +23,16 @@ def exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
-                       F.sha2(text, 256).alias("text_sha256"))
+                       F.sha2(text, 256).alias("text_sha256"), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"))
     salted = (
-        rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
-        .groupBy("text_sha256", "salt", "text")
+        rows.groupBy("text_sha256", "salt", "text")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
-    groups = (
-        salted.groupBy("text_sha256", "text")
-        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        .drop("text")
-    )
+    same = Window.partitionBy("text_sha256", "text")
+    groups = salted.select("text_sha256", "salt", F.max("keep_id").over(same).alias("keep_id"),
+                           F.sum("group_size").over(same).alias("group_size"))
     kept = F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull())
-    return rows.select("doc_id", "text_sha256").join(groups, "text_sha256").select(
+    return rows.select("doc_id", "text_sha256", "salt").join(groups, ["text_sha256", "salt"]).select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
