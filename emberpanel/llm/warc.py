@@ -25,6 +25,7 @@ BLANK = "\r\n\r\n"
 # Smaller payloads are stored again; a revisit record would hardly be shorter.
 MIN_REVISIT_BYTES = 1000
 RECORD_ID = "urn:page:"
+SALTS = 32
 
 
 def archive_records(pages: DataFrame, work: WorkTables, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -32,13 +33,17 @@ def archive_records(pages: DataFrame, work: WorkTables, date: str = "1970-01-01T
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         html.alias("payload"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"))
-    large = rows.where((F.col("bytes") >= MIN_REVISIT_BYTES) & F.col("page_id").isNotNull()).select("page_id", "digest", "bytes")
+    # Salted, so that no task meets all pages with one payload.
+    large = rows.where((F.col("bytes") >= MIN_REVISIT_BYTES) & F.col("page_id").isNotNull()).select(
+        "page_id", "digest", "bytes", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).alias("salt"))
+    same = Window.partitionBy("digest", "bytes")
     repeated = (
-        large.groupBy("digest", "bytes").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("other"))
+        large.groupBy("digest", "bytes", "salt").agg(F.max("page_id").alias("last"), F.min("page_id").alias("first"))
+        .select("digest", "bytes", "salt", F.max("last").over(same).alias("refers_to"), F.min("first").over(same).alias("other"))
         .where("refers_to != other").drop("other")
     )
     # Saved first: its size then tells Spark whether it can join the pages without moving payloads.
-    revisits = work.save(large.join(repeated, ["digest", "bytes"]).where("page_id != refers_to")
+    revisits = work.save(large.join(repeated, ["digest", "bytes", "salt"]).where("page_id != refers_to")
                          .select("page_id", "refers_to").distinct(), "revisits")
 
     crlf = F.lit("\r\n")
