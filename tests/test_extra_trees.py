@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from emberpanel.ml import extra_trees
 from emberpanel.ml.extra_trees import forest_scores, grow_forest, importances
 from emberpanel.sources.stages import WorkTables
 
@@ -40,3 +41,15 @@ def test_scores_are_mean_leaf_values(spark, rows):
     assert np.mean([(row.score > 0.5) == row.y for row in scored]) > 0.8
     first, noise, constant = importances(nodes, 3)
     assert first > noise > constant == 0
+
+
+def test_scoring_leaves_the_trees_on_the_executors(spark, rows, monkeypatch):
+    nodes = grown(spark, rows).cache()
+    expected = sorted(r.score for r in forest_scores(rows, nodes).collect())
+
+    def refuse(table):
+        raise AssertionError("a table of nodes was brought to the driver")
+
+    monkeypatch.setattr(type(nodes), "toPandas", refuse)
+    monkeypatch.setattr(extra_trees, "BLOCK_NODES", 100)
+    assert sorted(r.score for r in forest_scores(rows.repartition(3), nodes).collect()) == pytest.approx(expected)
