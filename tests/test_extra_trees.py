@@ -5,6 +5,7 @@ import pytest
 
 from emberpanel.ml import extra_trees
 from emberpanel.ml.extra_trees import forest_scores, grow_forest, importances
+from emberpanel.ml.random_forest import grow_random_forest
 from emberpanel.sources.stages import WorkTables
 
 
@@ -53,3 +54,19 @@ def test_scoring_leaves_the_trees_on_the_executors(spark, rows, monkeypatch):
     monkeypatch.setattr(type(nodes), "toPandas", refuse)
     monkeypatch.setattr(extra_trees, "BLOCK_NODES", 100)
     assert sorted(r.score for r in forest_scores(rows.repartition(3), nodes).collect()) == pytest.approx(expected)
+
+
+def test_random_forest_is_the_same_table_however_dealt_out(spark, rows):
+    known = rows.selectExpr("xxhash64(x) AS id", "x", "y")
+
+    def forest(rows, **settings):
+        return grow_random_forest(rows, WorkTables(spark, "random-forest-test"), (1.0, 2.0), trees=6, **settings)
+
+    nodes = forest(known, max_depth=4).cache()
+    assert sorted(map(tuple, nodes.collect())) == sorted(map(tuple, forest(known.repartition(3), max_depth=4, node_rows=150).collect()))
+    assert nodes.where("node >= 32").isEmpty() and nodes.select("tree").distinct().count() == 6
+    # Samples differ, so the trees do; cuts are values of the rows.
+    assert nodes.where("node = 1").select("value").distinct().count() > 1
+    assert {n.cut for n in nodes.where("feature >= 0").collect()} <= {v for r in known.collect() for v in r.x}
+    scored = forest_scores(known, nodes).collect()
+    assert np.mean([(row.score > 0.6) == row.y for row in scored]) > 0.85
