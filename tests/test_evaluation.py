@@ -77,3 +77,12 @@ def test_isotonic_is_monotone_and_mean_preserving(spark):
     assert fitted == sorted(fitted)
     mean = sum(w * f for _, w, f in t) / sum(w for _, w, _ in t)
     assert mean == pytest.approx(sum(y for _, y in rows) / len(rows))
+
+
+def test_metrics_share_one_ranking(spark):
+    """Each metric gives the same from the rows and from their ranked totals, tied scores included."""
+    rows = spark.createDataFrame([(k % 7 / 7, k % 3 % 2) for k in range(40)], "score double, y int")
+    ranked = metrics.ranked_scores(rows).cache()
+    for metric in (metrics.roc_auc, metrics.pr_at, metrics.break_even, metrics.average_precision, metrics.best_fbeta):
+        assert metric(ranked).first() == metric(rows).first()
+    assert sorted(metrics.pr_points(ranked).collect()) == sorted(metrics.pr_points(rows).collect())

@@ -162,3 +162,16 @@ def test_boosting_history(spark, sf001):
     for i in (1, 5):  # after one round, leaves that differ by rounding alone may count as tied or not
         scored = trees.score(trees.first_rounds(full, i), rows)
         assert abs(metrics.average_precision(scored).first().ap - history[i].train_ap) < (0.01 if i == 1 else 1e-9)
+
+
+def test_fitted_models_score_without_another_class_check(spark, sf001, monkeypatch):
+    expected = models.model_selection(spark, sf001).count()
+
+    def asked_again(*_):
+        raise AssertionError("the classes were checked when the models were fitted")
+
+    monkeypatch.setattr(models, "class_presence", asked_again)
+    assert models.model_selection(spark, sf001).count() == expected
+    for name in models.MODELS:
+        assert models.validation_scores(spark, sf001, name).count() > 0
+    assert models.batch_scoring(spark, sf001).count() > 0
