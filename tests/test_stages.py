@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from emberpanel.plans import staged
+from emberpanel.session import STAGE_DIR_CONF
 from emberpanel.sources.stages import complete_attempt, stage
 
 
@@ -32,3 +34,15 @@ def test_stage_is_reused_and_unfinished_attempts_are_left_alone(spark):
     # Other inputs make another stage.
     stage(spark, "numbers", build, ["input-b"], stage_dir=root)
     assert len(calls) == 2
+
+
+def test_only_the_cleaning_report_copies_the_landed_detections(spark, sf0001):
+    before, root = spark.conf.get(STAGE_DIR_CONF), tempfile.mkdtemp(prefix="emberpanel-stage-test-")
+    spark.conf.set(STAGE_DIR_CONF, root)
+    try:
+        staged.clean(spark, sf0001)
+        assert "clean_detections" in os.listdir(root) and "raw_detections" not in os.listdir(root)
+        staged.clean(spark, sf0001, report=True)
+        assert "raw_detections" in os.listdir(root)
+    finally:
+        spark.conf.set(STAGE_DIR_CONF, before)
