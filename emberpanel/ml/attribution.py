@@ -20,17 +20,17 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def tree_nodes(spark: SparkSession, data_path: str) -> list[dict]:
-    """Nodes of every tree from a saved tree-ensemble model's ``data`` folder (model-sized)."""
-    df = spark.read.parquet(data_path).select(
-        "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("value"),
-        F.get(F.col("nodeData.impurityStats"), 0).alias("cover"), F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"), F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"))
+def tree_nodes(boosted: DataFrame) -> list[dict]:
+    """Nodes of every tree from a boosted model's node table (model-sized)."""
+    inner = F.col("feature") >= 0
+    df = boosted.select(
+        F.col("tree").alias("treeID"), F.col("node").alias("id"), "value", "cover",
+        F.when(inner, 2 * F.col("node")).otherwise(-1).alias("left"), F.when(inner, 2 * F.col("node") + 1).otherwise(-1).alias("right"),
+        "feature", F.col("cut").alias("threshold"))
     return [r.asDict() for r in df.collect()]
 
 
@@ -66,14 +66,13 @@ def leaf_paths(nodes: list[dict]) -> tuple[list[tuple[int, float, dict]], dict[i
     return leaves, expected
 
 
-def shapley_batch(x: np.ndarray, leaves, tree_weights: Sequence[float], n_features: int) -> np.ndarray:
+def shapley_batch(x: np.ndarray, leaves, n_features: int) -> np.ndarray:
     """phi (rows x features) for a batch of feature rows."""
     n = x.shape[0]
     phi = np.zeros((n, n_features))
-    for tree, value, path in leaves:
+    for _, value, path in leaves:
         if not path:
             continue
-        scale = tree_weights[tree] * value
         feats = list(path)
         m = len(feats)
         a = {}
@@ -96,14 +95,14 @@ def shapley_batch(x: np.ndarray, leaves, tree_weights: Sequence[float], n_featur
                     nxt[k + 1] = nxt[k + 1] + c * a[f]
                 coeffs = nxt
             s = sum(w * c for w, c in zip(weights, coeffs))
-            phi[:, i] += scale * (a[i] - b[i]) * s
+            phi[:, i] += value * (a[i] - b[i]) * s
     return phi
 
 
 def attribution(rows: DataFrame, features: Sequence[str], leaves, expected: dict[int, float],
-                tree_weights: Sequence[float], keys: Sequence[str] = ("unit_id", "data")) -> DataFrame:
+                keys: Sequence[str] = ("unit_id", "data")) -> DataFrame:
     """keys, feature, phi, base per row and feature (long form), computed in Arrow batches."""
-    base = float(sum(tree_weights[t] * v for t, v in expected.items()))
+    base = float(sum(expected.values()))
     names = list(features)
     key_fields = [rows.schema[k] for k in keys]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
@@ -114,7 +113,7 @@ def attribution(rows: DataFrame, features: Sequence[str], leaves, expected: dict
             if pdf.empty:
                 continue
             x = pdf[names].to_numpy(dtype=float)
-            phi = shapley_batch(x, leaves, tree_weights, len(names))
+            phi = shapley_batch(x, leaves, len(names))
             out = pd.DataFrame({k: np.repeat(pdf[k].to_numpy(), len(names)) for k in keys})
             out["feature"] = np.tile(np.array(names, dtype=object), len(pdf))
             out["phi"] = phi.reshape(-1)
