@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +34,14 @@ def forecast_skill(rows: DataFrame) -> DataFrame:
     forecast's total error that a forecast avoids: 0 for that forecast itself, NULL where it makes no error.
     """
     each = F.explode(F.array(*[F.struct(F.lit(f).alias("forecast"), F.col(f).cast("double").alias("value")) for f in FORECASTS]))
-    errors = rows.select("mes", "y", each.alias("f")).select("mes", "y", "f.forecast", F.pow(F.col("f.value") - F.col("y"), 2).alias("error"))
+    each_row = rows.select("mes", "y", each.alias("f")).select("mes", "y", "f.forecast", "f.value")
+    errors = each_row.withColumn("error", F.pow(F.col("value") - F.col("y"), 2))
     months = errors.groupBy("forecast", "mes").agg(
         F.count("*").alias("rows"), F.count_if(F.col("y") == 1).alias("positives"), F.avg("error").alias("brier"))
     season = errors.where(F.col("forecast") == "season").agg(F.avg("error").alias("season_brier"))
-    ranks = reduce(DataFrame.unionByName, [
-        metrics.roc_auc(rows, score=f).select(F.lit(f).alias("forecast"), "auc").crossJoin(metrics.average_precision(rows, score=f))
-        for f in FORECASTS])
+    ranked = metrics.ranked_scores(each_row, score="value", by=["forecast"])
+    ranks = metrics.roc_auc(ranked, by=["forecast"]).select("forecast", "auc").join(
+        metrics.average_precision(ranked, by=["forecast"]), "forecast")
     totals = errors.groupBy("forecast").agg(F.avg("error").alias("total_brier")).join(ranks, "forecast").crossJoin(season)
     return months.join(F.broadcast(totals), "forecast").select(  # one row per forecast
         "forecast", "mes", "rows", "positives", "brier", "total_brier", "auc", "ap",
