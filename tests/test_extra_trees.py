@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from emberpanel.ml import extra_trees
-from emberpanel.ml.extra_trees import forest_scores, grow_forest, importances
-from emberpanel.ml.random_forest import grow_random_forest
+from emberpanel.ml.extra_trees import Growth, forest_scores, grow_below, grow_forest, importances
+from emberpanel.ml.random_forest import bin_edges, grow_random_forest
 from emberpanel.sources.stages import WorkTables
 
 
@@ -70,3 +70,32 @@ def test_random_forest_is_the_same_table_however_dealt_out(spark, rows):
     assert {n.cut for n in nodes.where("feature >= 0").collect()} <= {v for r in known.collect() for v in r.x}
     scored = forest_scores(known, nodes).collect()
     assert np.mean([(row.score > 0.6) == row.y for row in scored]) > 0.85
+
+
+def test_rows_stay_in_order_of_their_nodes():
+    # Unordered rows would have to be sorted at every level, which takes most of the time on large tables.
+    random = np.random.default_rng(3)
+    x, levels = random.random((500, 4)), []
+
+    class Watched(Growth):
+        def left_counts(self, x, y, group, feature, cut):
+            levels.append(group)
+            return super().left_counts(x, y, group, feature, cut)
+
+    nodes = grow_below(x, (x[:, 0] > random.random(500)).astype(np.int64), 0, 1, Watched((1.0, 1.0), 2))
+    assert len(levels) > 5 and len(nodes) > 100
+    assert all((np.diff(group) >= 0).all() for group in levels)
+
+
+def test_bin_edges_take_a_small_plan(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("transform(sequence(1, 19), k -> double(id * k)) AS x")
+    plans, collect = [], type(rows).collect
+
+    def noted(table):
+        plans.append(table._jdf.queryExecution().logical().toString())
+        return collect(table)
+
+    monkeypatch.setattr(type(rows), "collect", noted)
+    edges = bin_edges(rows)
+    assert [len(own) for own in edges] == [63] * 19 and [own[0] for own in edges] == [edges[0][0] * k for k in range(1, 20)]
+    assert sum(plan.count("percentile_approx") for plan in plans) == 1
